@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sondeo.operators import prepare as P
 from sondeo.operators.config import RaceSettings
 from sondeo.sources.sheet import ingest_poll_sheet
+from sondeo.session import materialize
 from sondeo.sources.tables import read_table
 
 
@@ -19,8 +20,15 @@ def typed_polls(spark: SparkSession, base: str) -> DataFrame:
     return ingest_poll_sheet(read_table(spark, base, "poll_sheet"))
 
 
+_SETTINGS: dict = {}
+
+
 def settings(spark: SparkSession, base: str) -> RaceSettings:
-    return RaceSettings.load(spark, base)
+    """The race settings of a store, read and size-checked once per application."""
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _SETTINGS:
+        _SETTINGS[key] = RaceSettings.load(spark, base)
+    return _SETTINGS[key]
 
 
 def nonblank_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -93,3 +101,8 @@ def collapsed_rows(spark: SparkSession, base: str) -> DataFrame:
 def prepared_polls(spark: SparkSession, base: str) -> DataFrame:
     """Prepared polls: one clean row per race, poll and choice, dates repaired."""
     return P.prepare_race_polls(typed_polls(spark, base), settings(spark, base))
+
+
+def persisted_prepared_polls(spark: SparkSession, base: str) -> DataFrame:
+    """Prepared polls computed once and checkpointed for the model and report stages."""
+    return materialize(prepared_polls(spark, base))

@@ -18,6 +18,10 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # many Python workers share a machine: one BLAS thread each
+    "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
+    "spark.executorEnv.MKL_NUM_THREADS": "1",
 }
 
 
@@ -56,3 +60,39 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for a written intermediate."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run Python on executors (the model fit and the draws) call
+    this. The package is zipped into a fresh scratch folder and added with
+    ``addPyFile``, which distributes it to every executor.
+    """
+    import shutil
+    import sondeo
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(sondeo.__file__))
+    out_dir = tempfile.mkdtemp(prefix="sondeo-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "sondeo"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="sondeo")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint lands in the shared ``spark.checkpoint.dir`` (see
+    ``checkpoint_dir``), so later stages re-read it instead of recomputing a
+    long chain, and a lost executor does not force that recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
