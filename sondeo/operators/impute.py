@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sondeo.functions.stats import mean_half_even
+
 # Exact zero shares are lifted to this value: the model takes logarithms.
 ZERO_FLOOR = 0.1
 
@@ -32,7 +34,7 @@ def impute_shares(grid: DataFrame) -> DataFrame:
     0.1. A choice with no value anywhere in its race stays null.
     """
     means = (grid.groupBy("race", "choice")
-             .agg(F.bround(F.avg("pct"), 1).alias("_mean_pct")))
+             .agg(mean_half_even("pct", 1).alias("_mean_pct")))
     j = grid.join(means, ["race", "choice"], "left")
     filled = F.coalesce("pct", "_mean_pct")
     return j.select("race", "poll_id", "choice",

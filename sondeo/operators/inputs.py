@@ -94,14 +94,16 @@ def fieldwork_weights(inputs: DataFrame) -> DataFrame:
 def poll_evidence(inputs: DataFrame) -> DataFrame:
     """Sufficient statistics of the polls for the model.
 
-    Polls with any null share or size drop out. Shares are scaled to sum 1
+    Polls with any null or non-positive share, or no size, drop out (a
+    log share must exist). Shares are scaled to sum 1
     per poll; polls with equal (end_day, duration, sample_size) are reduced to
     a count and the sum of log shares per choice, which is all the Dirichlet
     likelihood needs. Grouping is by poll, then by window, never by race.
     """
     per_poll = (inputs.groupBy("race", "poll_id")
                 .agg(F.sum("pct").alias("_total"),
-                     (F.count("pct") == F.count(F.lit(1))).alias("_complete"),
+                     ((F.count("pct") == F.count(F.lit(1))) & (F.min("pct") > 0))
+                     .alias("_complete"),
                      F.max(F.col("sample_size").isNull()).alias("_no_size")))
     usable = per_poll.filter(F.col("_complete") & ~F.col("_no_size") & (F.col("_total") > 0))
     shares = (inputs.join(usable, ["race", "poll_id"])

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for per-poll views and quality checks."""
 
+from sondeo.functions.stats import mean_half_even_sql
 from sondeo.plans.preparation_sql import NUMBERED_CTE, PREPARED_CTE, TYPED_POLLS_CTE, chain_until
 
 _PREP = chain_until(PREPARED_CTE)
@@ -58,7 +59,7 @@ SELECT g.race, g.poll_id, g.choice,
        ELSE coalesce(g.raw_pct, m.mean_pct) END AS pct,
   (g.raw_pct IS NULL AND m.mean_pct IS NOT NULL) AS imputed
 FROM grid g
-LEFT JOIN (SELECT race, choice, round_even(avg(raw_pct), 1) AS mean_pct
+LEFT JOIN (SELECT race, choice, """ + mean_half_even_sql("raw_pct", 1) + """ AS mean_pct
            FROM grid GROUP BY race, choice) m ON m.race = g.race AND m.choice = g.choice"""
 
 POLL_COUNT_SQL = _PREP + "\nSELECT race, count(DISTINCT poll_id) AS polls FROM prepared GROUP BY race"
