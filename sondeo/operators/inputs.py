@@ -24,17 +24,16 @@ INPUT_COLUMNS = ["race", "poll_id", "t0", "t_days", "end_day", "duration", "samp
 
 
 def usable_polls(prepared: DataFrame, settings: RaceSettings, as_of: dt.date,
-                 horizon: dt.date | None = None, per_race_horizon: str | None = None
-                 ) -> DataFrame:
+                 horizon: dt.date | None = None, per_race_horizon=None) -> DataFrame:
     """Prepared polls ending by ``as_of`` and by the horizon, with a ``_horizon`` column.
 
-    The horizon is one date for all races, or the race_config date column
-    named by ``per_race_horizon`` (such as ``election_date``). It defaults
-    to ``as_of``.
+    The horizon is one date for all races, or a race_config date column
+    (a name such as ``election_date`` or a column expression) given as
+    ``per_race_horizon``. It defaults to ``as_of``.
     """
-    if per_race_horizon:
-        cfg = settings.bc(settings.race_config.select(
-            "race", F.col(per_race_horizon).alias("_horizon")))
+    if per_race_horizon is not None:
+        h = F.col(per_race_horizon) if isinstance(per_race_horizon, str) else per_race_horizon
+        cfg = settings.bc(settings.race_config.select("race", h.cast("date").alias("_horizon")))
         polls = prepared.join(cfg, "race")
     else:
         polls = prepared.withColumn("_horizon", F.lit(horizon or as_of).cast("date"))
@@ -60,8 +59,7 @@ def race_calendar(polls: DataFrame) -> DataFrame:
 
 
 def model_inputs(prepared: DataFrame, settings: RaceSettings, as_of: dt.date,
-                 horizon: dt.date | None = None, per_race_horizon: str | None = None
-                 ) -> DataFrame:
+                 horizon: dt.date | None = None, per_race_horizon=None) -> DataFrame:
     """Day index, fieldwork length, imputed sample size and shares per poll and choice.
 
     Imputation means are taken over the usable polls only.

@@ -24,7 +24,7 @@ ESTIMATE_COLUMNS = ["race", "day", "date", "choice", "mean", "lo", "hi", "color"
 
 
 def fit_from_prepared(prepared: DataFrame, settings: RaceSettings, as_of: dt.date,
-                      horizon: dt.date | None = None, per_race_horizon: str | None = None,
+                      horizon: dt.date | None = None, per_race_horizon=None,
                       alpha: float = M.DEFAULT_ALPHA) -> DataFrame:
     """Fit every race's posterior from prepared polls (see ``model_inputs``)."""
     inputs = I.model_inputs(prepared, settings, as_of, horizon, per_race_horizon)
