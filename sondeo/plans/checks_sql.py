@@ -147,3 +147,8 @@ POLLSTER_ACTIVITY_SQL = "WITH " + TYPED_POLLS_CTE + """
 SELECT pollster, CAST(date_trunc('month', start_date) AS DATE) AS month,
   count(DISTINCT source_id) AS studies, count(*) AS rows, count(DISTINCT race) AS races
 FROM typed GROUP BY pollster, month"""
+
+RACE_REPORT_HEADER_SQL = _PREP + """
+SELECT race, DATE '2024-05-15' AS report_date, count(DISTINCT poll_id) AS polls,
+  min(start_date) AS first_start, max(end_date) AS last_end
+FROM prepared WHERE end_date <= DATE '2024-05-15' GROUP BY race"""

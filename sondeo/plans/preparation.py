@@ -106,3 +106,10 @@ def prepared_polls(spark: SparkSession, base: str) -> DataFrame:
 def persisted_prepared_polls(spark: SparkSession, base: str) -> DataFrame:
     """Prepared polls computed once and checkpointed for the model and report stages."""
     return materialize(prepared_polls(spark, base))
+
+
+def choice_headers(spark: SparkSession, base: str) -> DataFrame:
+    """Clean, unique column headers for every race's choice labels."""
+    from sondeo.sources.headers import choice_headers as headers
+
+    return headers(persisted_prepared_polls(spark, base))
