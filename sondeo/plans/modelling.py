@@ -132,3 +132,8 @@ def posterior_draws_job(spark: SparkSession, base: str, as_of: dt.date = DEFAULT
     s = load_settings(spark, base)
     fit = fit_from_prepared(prepared_polls(spark, base), s, as_of, horizon or as_of)
     return M.posterior_draws(fit, seed=seed)
+
+
+def fit_status(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per race: whether the election-day fit converged, Newton iterations and days."""
+    return M.fit_status(forecast_fit(spark, base, as_of))

@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # in local mode the driver is the only executor
+    "spark.driver.memory": "8g",
     "spark.ui.showConsoleProgress": "false",
     # many Python workers share a machine: one BLAS thread each
     "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
