@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sondeo.session import materialize
+
 
 def _order_exprs(order: list) -> list[Column]:
     out = []
@@ -35,6 +37,9 @@ def number_in_order(df: DataFrame, group: str, order: list, out: str,
     local = ranged.withColumn(part, F.spark_partition_id())
     local = local.withColumn(local_no, F.row_number().over(
         Window.partitionBy(part, group).orderBy(*_order_exprs(order))))
+    # the partition ids are only meaningful for this one computation: checkpoint
+    # it so the counts and the numbers below read the same rows
+    local = materialize(local)
     counts = local.groupBy(part, group).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(
         Window.partitionBy(group).orderBy(part)
