@@ -89,12 +89,17 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def materialize(df):
-    """Compute a DataFrame once and cut its lineage with a reliable checkpoint.
+def materialize(df, name: str = "table"):
+    """Compute a DataFrame once and cut its lineage with a written table.
 
-    The checkpoint lands in the shared ``spark.checkpoint.dir`` (see
-    ``checkpoint_dir``), so later stages re-read it instead of recomputing a
-    long chain, and a lost executor does not force that recomputation.
+    The rows are written as Parquet to a new folder under the shared
+    ``spark.checkpoint.dir`` (see ``checkpoint_dir``) and read back, so later
+    stages re-read them instead of recomputing a long chain, and a lost
+    executor does not force that recomputation.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+
+    spark = df.sparkSession
+    path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
