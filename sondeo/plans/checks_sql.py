@@ -152,3 +152,58 @@ RACE_REPORT_HEADER_SQL = _PREP + """
 SELECT race, DATE '2024-05-15' AS report_date, count(DISTINCT poll_id) AS polls,
   min(start_date) AS first_start, max(end_date) AS last_end
 FROM prepared WHERE end_date <= DATE '2024-05-15' GROUP BY race"""
+
+_MONTHS_SHORT = "['ene','feb','mar','abr','may','jun','jul','ago','sep','oct','nov','dic']"
+_MONTHS_LONG = ("['enero','febrero','marzo','abril','mayo','junio','julio','agosto',"
+                "'septiembre','octubre','noviembre','diciembre']")
+_WEEKDAYS = "['domingo','lunes','martes','miércoles','jueves','viernes','sábado']"
+
+REPORT_HEADER_TEXT_SQL = _PREP + f"""
+SELECT race,
+  'Análisis general: ' || CAST(count(DISTINCT poll_id) AS VARCHAR) || ' encuestas' AS polls_text,
+  'Última encuesta:  ' || strftime(max(end_date), '%d') || ' de '
+    || {_MONTHS_LONG}[month(max(end_date))] || ' ' || CAST(year(max(end_date)) AS VARCHAR)
+    AS last_poll_text,
+  upper({_WEEKDAYS}[dayofweek(DATE '2024-05-15') + 1] || ' '
+    || strftime(DATE '2024-05-15', '%d') || ' de ' || {_MONTHS_LONG}[5] || ' de 2024')
+    AS date_text
+FROM prepared GROUP BY race"""
+
+POLL_TABLE_SQL = _PREP + "," + GRID_CTE + f""",
+points AS (
+  SELECT g.race, g.poll_id, g.choice,
+    CASE WHEN rc.zero_fill THEN coalesce(g.raw_pct, 0.0) ELSE g.raw_pct END AS pct
+  FROM grid g JOIN race_config rc ON rc.race = g.race),
+shares AS (
+  SELECT race, poll_id, map_from_entries(list(struct_pack(k := choice, v :=
+    CASE WHEN pct IS NOT NULL THEN printf('%.1f', CASE WHEN round_even(pct, 1) = 0 THEN 0.0
+      ELSE round_even(pct, 1) END) || '%' END))) AS shares
+  FROM points GROUP BY race, poll_id),
+margins AS (
+  SELECT p.race, p.poll_id,
+    CASE WHEN max(c.zero_fill::INT) = 1
+         THEN coalesce(max(CASE WHEN p.choice = c.lead THEN p.pct END), 0.0)
+         ELSE max(CASE WHEN p.choice = c.lead THEN p.pct END) END
+    - CASE WHEN max(c.zero_fill::INT) = 1
+         THEN coalesce(max(CASE WHEN p.choice = c.rival THEN p.pct END), 0.0)
+         ELSE max(CASE WHEN p.choice = c.rival THEN p.pct END) END AS margin
+  FROM prepared p JOIN race_config c ON c.race = p.race GROUP BY p.race, p.poll_id),
+polls AS (
+  SELECT race, poll_id, max(pollster) AS pollster, max(end_date) AS end_date,
+    max(sample_size) AS sample_size, max(margin_of_error) AS margin_of_error,
+    max(method) AS method, max(quality) AS quality
+  FROM prepared GROUP BY race, poll_id)
+SELECT p.race, p.poll_id,
+  CAST(row_number() OVER (PARTITION BY p.race ORDER BY p.end_date, p.poll_id) AS INTEGER)
+    AS row_order,
+  p.pollster, s.shares,
+  CASE WHEN m.margin IS NOT NULL THEN printf('%.1f', CASE WHEN round_even(m.margin, 1) = 0
+    THEN 0.0 ELSE round_even(m.margin, 1) END) END AS margin,
+  strftime(p.end_date, '%d') || '-' || {_MONTHS_SHORT}[month(p.end_date)] || '-'
+    || strftime(p.end_date, '%y') AS end_date,
+  format('{{:,}}', p.sample_size) AS sample_size,
+  CASE WHEN p.margin_of_error IS NOT NULL
+       THEN printf('%.1f', round_even(p.margin_of_error, 1)) || '%' END AS error,
+  p.method, p.quality
+FROM polls p LEFT JOIN shares s ON s.race = p.race AND s.poll_id = p.poll_id
+LEFT JOIN margins m ON m.race = p.race AND m.poll_id = p.poll_id"""
