@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,8 +47,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is always
-    used when present. Only when it is unset (a local run or a test) is a
-    fresh scratch folder created and recorded in the session.
+    used when present. Only a local session may leave it unset: a fresh
+    scratch folder then serves. On a cluster a local folder would scatter the
+    files over the executors' own disks, so there the setting is required.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
@@ -54,11 +57,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured
+    if not is_local(sc.master):
+        raise ValueError(f"spark.checkpoint.dir must name a shared folder when the master is {sc.master}")
     path = tempfile.mkdtemp(prefix="sondeo-ckpt-")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
 
 
+def is_local(master: str) -> bool:
+    """Whether the driver's own process runs every task."""
+    return master == "local" or master.startswith("local[")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for a written intermediate."""
     return os.path.join(checkpoint_dir(spark), name)
@@ -95,11 +105,30 @@ def materialize(df, name: str = "table"):
     The rows are written as Parquet to a new folder under the shared
     ``spark.checkpoint.dir`` (see ``checkpoint_dir``) and read back, so later
     stages re-read them instead of recomputing a long chain, and a lost
-    executor does not force that recomputation.
+    executor does not force that recomputation. The folder is removed when
+    the application ends.
     """
-    import uuid
-
     spark = df.sparkSession
     path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
+    remove_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_OWN_FOLDERS: list[tuple[SparkSession, str]] = []
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run has just made removed when Python ends."""
+    if not _OWN_FOLDERS:
+        atexit.register(_remove_own_folders)
+    _OWN_FOLDERS.append((spark, path))
+
+
+def _remove_own_folders() -> None:
+    while _OWN_FOLDERS:
+        spark, path = _OWN_FOLDERS.pop()
+        if spark.sparkContext._jsc is None:  # stopped: its file systems are closed
+            continue
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
