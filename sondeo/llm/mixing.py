@@ -69,7 +69,8 @@ def copies_per_document(sized: DataFrame, seed: int = 7) -> DataFrame:
     source comes from a range-partitioned sort and one offset per partition
     and source, so a source of any size spreads over many tasks.
     """
-    sized = sized.select("doc_id", "source", "size")
+    # three passes follow, and none of them should read the texts again
+    sized = materialize(sized.select("doc_id", "source", "size"), "document-sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     at = F.monotonically_increasing_id()
     ordered = materialize(sized.repartitionByRange("source", "size", "doc_id").sortWithinPartitions(
