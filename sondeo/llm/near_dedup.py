@@ -39,12 +39,14 @@ from sondeo.sources.tables import read_table
 WORD = re.compile(r"[^\W_]+")
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# A pair of similarity 0.8 shares one of 16 bands of two sketches with more than 99%.
-BANDS = 16
+# A pair of similarity 0.8 shares one of 24 bands of two sketches with almost 99%, a pair of 0.4 with 1.6%.
+BANDS = 24
 SKETCHES_PER_BAND = 2
-SMALLEST = 3
+SMALLEST = 4
+# Of the 48 smallest shingles, a pair of similarity 0.8 shares fewer than this once in 10,000 times.
+LEAST_SHARED_MINIMA = 27
 # Centres per bucket grow by this factor each round.
-CENTRE_GROWTH = 8
+CENTRE_GROWTH = 32
 REMEMBERED_WORDS = 300_000
 # Texts whose shingles a worker keeps while it compares others with them.
 REMEMBERED_TEXTS = 16
@@ -95,20 +97,27 @@ def shingles(text: str | None) -> np.ndarray:
     return rolled
 
 
-def bands(sequence: np.ndarray) -> list[int]:
-    """One key per band: the smallest shingles of its sketches in text order."""
+def bands(sequence: np.ndarray) -> tuple[list[int], list[int]]:
+    """One key per band, from the smallest shingles of its sketches in text order.
+
+    Also a byte of the smallest shingle of each sketch: how many two texts have in
+    common estimates their similarity without reading them.
+    """
     size = min(SMALLEST, len(sequence))
     picked = np.empty((len(_ODD), size), np.uint64)
+    minima = np.empty(len(_ODD), np.uint64)
     for row, odd in enumerate(_ODD):
+        values = sequence * odd
         if len(sequence) > size:
-            at = np.sort(np.argpartition(sequence * odd, size - 1)[:size])
-            picked[row] = sequence[at]
+            at = np.sort(np.argpartition(values, size - 1)[:size])
+            picked[row], values = sequence[at], values[at]
         else:
             picked[row] = sequence
+        minima[row] = values.min()
     keys = np.arange(BANDS, dtype=np.uint64)
     for column in picked.reshape(BANDS, -1).T:
         keys = _mixed((keys ^ column) * _MIX)
-    return keys.astype(np.int64).tolist()
+    return keys.astype(np.int64).tolist(), _mixed(minima).astype(np.int8).tolist()
 
 
 def aligned(left: np.ndarray, right: np.ndarray, least: float = SIMILARITY) -> float:
@@ -143,13 +152,16 @@ def aligned(left: np.ndarray, right: np.ndarray, least: float = SIMILARITY) -> f
 
 def _sketches(texts: pa.Array) -> pa.Array:
     """Digest of the whole sequence and its band keys; null and empty without words."""
-    contents, keys = [], []
+    contents, keys, minima = [], [], []
     for text in texts:
         sequence = shingles(text.as_py())
         contents.append(blake2b(sequence.tobytes(), digest_size=16).digest() if len(sequence) else None)
-        keys.append(bands(sequence) if len(sequence) else [])
+        own_keys, own_minima = bands(sequence) if len(sequence) else ([], [])
+        keys.append(own_keys)
+        minima.append(own_minima)
     return pa.StructArray.from_arrays(
-        [pa.array(contents, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["content", "bands"])
+        [pa.array(contents, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(minima, pa.list_(pa.int8()))],
+        ["content", "bands", "minima"])
 
 
 def _verifier(least: float):
@@ -212,31 +224,38 @@ def classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id`` for every document; ``class_id`` is the smallest id of its class."""
     spark = documents.sparkSession
     ship_package(spark)
-    sketches = F.arrow_udf(_sketches, "struct<content:binary,bands:array<bigint>>").asNondeterministic()
+    sketches = F.arrow_udf(_sketches, "struct<content:binary,bands:array<bigint>,minima:array<tinyint>>").asNondeterministic()
     sketched = documents.select(F.col("doc_id").alias("id"), sketches(F.col("text")).alias("sketch"))
-    prints = materialize(sketched.select("id", "sketch.content", "sketch.bands"), "sketches")
+    prints = materialize(sketched.select("id", "sketch.*"), "sketches")
     copies = materialize(prints.where("content IS NOT NULL").groupBy("content").agg(
-        F.min_by(F.struct("id", "bands"), "id").alias("first")), "distinct-texts")
+        F.min_by(F.struct("id", "bands", "minima"), "id").alias("first")), "distinct-texts")
     members = copies.select(F.col("first.id").alias("id"), F.posexplode("first.bands").alias("band", "key"))
     texts = documents.select(F.col("doc_id").alias("id"), "text")
 
     links, roots, centres = None, None, 1
-    live = _shared_buckets(members.select("id", "band", "key", F.col("id").alias("root")))
+    live = _shared_buckets(members.select("id", "band", "key", F.col("id").alias("root"))).join(
+        copies.select("first.id", "first.minima"), "id")
     while not (live := materialize(live, "candidates")).isEmpty():
-        # centres of different classes first: each class of a bucket falls into one of the slots
-        slot = F.pmod(F.xxhash64("root", F.lit(centres)), F.lit(centres))
+        # the same choice in every band, so a group that shares many buckets has few centres; they
+        # mostly come from its largest class, and only members outside that class are compared
+        slot = F.pmod(F.xxhash64("id", F.lit(centres)), F.lit(centres))
         chosen = materialize(live.groupBy("band", "key", slot.alias("slot")).agg(
-            F.min_by(F.struct("id", "root"), F.struct(F.xxhash64("id", "band"), "id")).alias("centre")).select(
-            "band", "key", F.col("centre.id").alias("a"), F.col("centre.root").alias("a_root")), "centres")
-        pairs = live.join(chosen, ["band", "key"]).where("id <> a AND root <> a_root").select(
-            "a", F.col("id").alias("b")).distinct()
+            F.min_by(F.struct("id", "root", "minima"), F.struct(F.xxhash64("id"), "id")).alias("centre")).select(
+            "band", "key", F.col("centre.id").alias("a"), F.col("centre.root").alias("a_root"),
+            F.col("centre.minima").alias("a_minima")), "centres")
+        shared = F.size(F.filter(F.zip_with("minima", "a_minima", lambda x, y: x == y), lambda same: same))
+        # written down first: with their size known, few pairs are sent to the texts and not the reverse
+        met = live.join(chosen, ["band", "key"]).where(
+            (F.col("id") != F.col("a")) & (F.col("root") != F.col("a_root")) & (shared >= LEAST_SHARED_MINIMA))
+        pairs = materialize(met.select("a", F.col("id").alias("b")).distinct(), "pairs")
         found = materialize(verified(pairs, texts, least), "links")
-        links = found if links is None else links.union(found)
-        roots = components(links)
+        if roots is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = components(links)
         # a centre has met everyone in its bucket and leaves it
         rest = live.join(chosen.select("band", "key", F.col("a").alias("id")), ["band", "key", "id"], "left_anti")
         live = _shared_buckets(rest.drop("root").join(roots, "id", "left").select(
-            "id", "band", "key", F.coalesce("root", "id").alias("root")))
+            "id", "band", "key", "minima", F.coalesce("root", "id").alias("root")))
         centres *= CENTRE_GROWTH
 
     firsts = copies.select("content", F.col("first.id").alias("id"))
