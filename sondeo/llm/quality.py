@@ -27,10 +27,10 @@ MOST_REPEATED_PERCENT = 50
 # Vector of a document: a transformed statistic and the least spread that counts as
 # variation, so that a statistic that is constant in a group doesn't reject every other value.
 VECTOR = {
-    "word_length": (F.log(F.col("word_chars") / F.col("n_words")), 0.08),
-    "symbols": (F.log1p(F.col("n_symbols") / F.col("n_words")), 0.05),
-    "equal_lines": (F.log1p("n_dup_lines"), 0.4),
-    "repeats": (F.col("n_repeat_words") / F.col("n_words"), 0.1),
+    "word_length": ("ln(word_chars / n_words)", 0.08),
+    "symbols": ("log1p(n_symbols / n_words)", 0.05),
+    "equal_lines": ("log1p(n_dup_lines)", 0.4),
+    "repeats": ("n_repeat_words / n_words", 0.1),
 }
 NAMES = list(VECTOR)
 GROUP = ["lang", "source"]
@@ -155,7 +155,7 @@ def judge(documents: DataFrame) -> DataFrame:
     counts = materialize(text_statistics(documents), "text-statistics")
     rated = counts.withColumn("base_failed", base_failed())
     vectors = rated.where(~F.col("base_failed")).select(
-        *GROUP, *[expression.alias(name) for name, (expression, _) in VECTOR.items()])
+        *GROUP, *[F.expr(expression).alias(name) for name, (expression, _) in VECTOR.items()])
     # start from the language's medians, then let each group concentrate
     medians = vectors.groupBy("lang").agg(*[F.percentile_approx(a, 0.5).alias(f"m_{a}") for a in NAMES])
     start = vectors.alias("v").join(medians.alias("e"), F.expr("v.lang <=> e.lang")).select(
@@ -164,7 +164,7 @@ def judge(documents: DataFrame) -> DataFrame:
     for _ in range(CONCENTRATION_STEPS):
         estimates = materialize(_estimates(_closest_half(_with_distance(vectors, estimates))), "group-centres")
     usable = rated.withColumns({
-        name: F.when(~F.col("base_failed"), expression) for name, (expression, _) in VECTOR.items()})
+        name: F.when(~F.col("base_failed"), F.expr(expression)) for name, (expression, _) in VECTOR.items()})
     return _with_distance(usable, estimates).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(F.col("distance") <= FARTHEST, F.lit(False))).alias("kept"), "distance")
