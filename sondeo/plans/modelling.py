@@ -97,13 +97,18 @@ def daily_win_probability(spark: SparkSession, base: str, as_of: dt.date = DEFAU
             .select("race", "day", "date", "choice", "prob"))
 
 
+def on_election_day(fit: DataFrame, settings: RaceSettings) -> DataFrame:
+    """Only the fitted day that each race votes on, so no other day is drawn from."""
+    days = settings.bc(settings.race_config.select(
+        F.col("race").alias("_race"), F.col("election_date").alias("_day")))
+    return fit.join(days, (F.col("race") == F.col("_race")) & (F.col("date") == F.col("_day"))).drop("_race", "_day")
+
+
 def election_day_rows(summary: DataFrame, settings: RaceSettings) -> DataFrame:
-    """Forecast rows on each race's last day, for races that report win probabilities."""
+    """Forecast rows of election day itself, for races that report win probabilities."""
     cfg = settings.bc(settings.race_config.filter(F.col("win_probability"))
                       .select("race", "election_date"))
-    last = summary.groupBy("race").agg(F.max("day").alias("_last"))
-    return (summary.join(last, "race").filter(F.col("day") == F.col("_last")).drop("_last")
-            .join(cfg, "race")
+    return (summary.join(cfg, "race").filter(F.col("date") == F.col("election_date"))
             .filter(~F.col("choice").isin(OTHER, UNDECIDED)))
 
 
@@ -111,7 +116,7 @@ def forecast_win_probability(spark: SparkSession, base: str, as_of: dt.date = DE
                              ) -> DataFrame:
     """Each contender's probability of leading on election day, not renormalised."""
     s = load_settings(spark, base)
-    rows = election_day_rows(forecast_summary(spark, base, as_of), s)
+    rows = election_day_rows(M.posterior_summary(on_election_day(forecast_fit(spark, base, as_of), s)), s)
     return with_colors(rows, s).select("race", F.col("election_date").alias("date"), "choice",
                                        "prob", "color")
 
@@ -120,7 +125,7 @@ def election_outlook(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS
                      ) -> DataFrame:
     """Election-day share, interval and win probability per contender, ranked."""
     s = load_settings(spark, base)
-    rows = election_day_rows(forecast_summary(spark, base, as_of), s)
+    rows = election_day_rows(M.posterior_summary(on_election_day(forecast_fit(spark, base, as_of), s)), s)
     w = Window.partitionBy("race").orderBy(F.desc("prob"), F.desc("mean"), F.asc("choice"))
     return rows.select("race", F.col("election_date").alias("date"), "choice", "mean", "lo",
                        "hi", "prob", F.row_number().over(w).alias("rank"))
