@@ -37,7 +37,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # Pieces whose ids a Python worker remembers; all are forgotten once it is full.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
 # Longer pieces hardly ever come back.
 LONGEST_REMEMBERED = 48
 # Texts beyond this many characters are split lazily to bound memory.
@@ -147,10 +147,13 @@ def encoder(spark: SparkSession, rank_path: str):
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         codec = _codec(ranks.value)
-        rows = [codec.encode(text.as_py()) for text in texts]
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        values = np.concatenate(rows) if rows else np.empty(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+        ends, values = [0], bytearray()  # one growing buffer: a batch may hold millions of ids
+        for text in texts:
+            ids = codec.encode(text.as_py())
+            values += ids.tobytes()
+            ends.append(ends[-1] + len(ids))
+        ids = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(values)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
     # kept apart from what reads the ids, or a plan that uses them twice would encode twice
     return token_ids.asNondeterministic()
