@@ -136,7 +136,9 @@ class TemplateIndex:
         return kept
 
 
-_index = lru_cache(maxsize=4)(TemplateIndex)
+@lru_cache(maxsize=4)
+def _index(templates: tuple[tuple[str, str], ...]) -> TemplateIndex:
+    return TemplateIndex(templates)
 
 
 def scanner(spark: SparkSession, templates: list[tuple[str, str]]):
