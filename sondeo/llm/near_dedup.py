@@ -11,10 +11,12 @@ the diagonal that no pair of the wanted similarity can leave.
 Similarity is aligned shingles over all distinct shingles of both, 0.8 or more by
 default. Classes are the connected groups of such links. Identical texts are
 joined beforehand, so copies are never compared. Within a bucket of candidates,
-members are compared with a few centres at a time, more each round, and only
-across classes, until every remaining pair has been settled; so large groups
-cost one comparison per member, nothing is capped and no bucket is ever gathered
-in one task.
+every member is first compared with one centre, which settles most buckets. What
+still lies apart from the centre's class meets the rest of its bucket in blocks of
+bounded size: a task takes two blocks, counts the shingles that their texts share
+as one matrix product and aligns only the pairs that these counts allow and that no
+link joins yet. So nothing is capped, no bucket is gathered in one task and pairs
+never become rows.
 
 Words are lower-cased runs of letters and digits. A text with fewer than five is
 one shingle; null texts and texts without words are one class of exact copies
@@ -45,8 +47,11 @@ SKETCHES_PER_BAND = 2
 SMALLEST = 4
 # Of the 48 smallest shingles, a pair of similarity 0.8 shares fewer than this once in 10,000 times.
 LEAST_SHARED_MINIMA = 27
-# Centres per bucket grow by this factor each round.
-CENTRE_GROWTH = 32
+# A block holds about so many texts and shingles at most; one longer text is a block of its own.
+BLOCK_TEXTS = 256
+BLOCK_SHINGLES = 1_000_000
+# Shingles that one matrix product takes at a time.
+PRODUCT_WIDTH = 4096
 REMEMBERED_WORDS = 300_000
 # Texts whose shingles a worker keeps while it compares others with them.
 REMEMBERED_TEXTS = 16
@@ -151,17 +156,19 @@ def aligned(left: np.ndarray, right: np.ndarray, least: float = SIMILARITY) -> f
 
 
 def _sketches(texts: pa.Array) -> pa.Array:
-    """Digest of the whole sequence and its band keys; null and empty without words."""
-    contents, keys, minima = [], [], []
+    """Digest and length of the whole sequence and its band keys; null, 0 and empty without words."""
+    contents, lengths, keys, minima = [], [], [], []
     for text in texts:
         sequence = shingles(text.as_py())
         contents.append(blake2b(sequence.tobytes(), digest_size=16).digest() if len(sequence) else None)
+        lengths.append(len(sequence))
         own_keys, own_minima = bands(sequence) if len(sequence) else ([], [])
         keys.append(own_keys)
         minima.append(own_minima)
     return pa.StructArray.from_arrays(
-        [pa.array(contents, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(minima, pa.list_(pa.int8()))],
-        ["content", "bands", "minima"])
+        [pa.array(contents, pa.binary()), pa.array(lengths, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
+         pa.array(minima, pa.list_(pa.int8()))],
+        ["content", "length", "bands", "minima"])
 
 
 def _verifier(least: float):
@@ -193,6 +200,80 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
         _verifier(least), "a bigint, b bigint")
 
 
+def shared_counts(sequences: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many shingles each text at the places ``first`` has in common with each at ``second``."""
+    owners = np.repeat(np.arange(len(sequences)), [len(sequence) for sequence in sequences])
+    _, columns, uses = np.unique(np.concatenate(sequences), return_inverse=True, return_counts=True)
+    common = uses > 1
+    places = np.cumsum(common) - 1
+    inside = common[columns]
+    owners, columns = owners[inside], places[columns[inside]]
+    order = np.argsort(columns, kind="stable")
+    owners, columns = owners[order], columns[order]
+    counts = np.zeros((len(first), len(second)), np.float32)
+    for start in range(0, int(common.sum()), PRODUCT_WIDTH):
+        low, high = np.searchsorted(columns, [start, start + PRODUCT_WIDTH])
+        held = np.zeros((len(sequences), PRODUCT_WIDTH), np.float32)
+        held[owners[low:high], columns[low:high] - start] = 1
+        counts += held[first] @ held[second].T
+    return counts
+
+
+def _block_linker(least: float):
+    """Links between the texts of two blocks, or within one: enough of them to join what belongs together."""
+
+    def link(table: pa.Table) -> pa.Table:
+        ids, roots = table.column("id").to_pylist(), table.column("root").to_pylist()
+        sides = np.array(table.column("side").to_pylist())
+        sequences = [shingles(text.as_py()) for text in table.column("text")]
+        first, second = np.flatnonzero(sides == sides.min()), np.flatnonzero(sides == sides.max())
+        lengths = np.array([len(sequence) for sequence in sequences], np.float32)
+        counts = shared_counts(sequences, first, second)
+        enough = counts >= least * (lengths[first][:, None] + lengths[second][None, :] - counts) - 1e-3
+        above: dict[int, int] = {}
+
+        def top(root: int) -> int:
+            while root in above:
+                root = above[root]
+            return root
+
+        left, right = [], []
+        for i, j in zip(*(side.tolist() for side in np.nonzero(enough))):
+            a, b = first[i], second[j]
+            one, other = top(roots[a]), top(roots[b])
+            if one != other and aligned(sequences[a], sequences[b], least):
+                above[max(one, other)] = min(one, other)
+                left.append(ids[a])
+                right.append(ids[b])
+        return pa.table([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+
+    return link
+
+
+def linked_in_blocks(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links ``a, b`` that join all similar texts of a bucket, for members with their class and the centre's.
+
+    Members of the centre's class are linked already, so their blocks meet only those of the others.
+    """
+    apart = F.col("root") != F.col("centre_root")
+    sizes = members.groupBy("band", "key").agg(
+        *(F.ceil(F.greatest(F.count_if(side) / BLOCK_TEXTS, F.coalesce(F.sum(F.when(side, F.col("length"))), F.lit(0)) / BLOCK_SHINGLES)).cast("int").alias(name)
+          for name, side in (("others", apart), ("joined", ~apart))),
+        F.count("*").alias("texts"), F.bit_xor(F.xxhash64("id")).alias("who"), F.sum(F.xxhash64("id", F.lit(1)) % 2**31).alias("also"))
+    # near copies agree in many bands: buckets with the same members are compared once
+    sizes = sizes.groupBy("texts", "who", "also").agg(F.min(F.struct("band", "key", "others", "joined")).alias("bucket")).select("bucket.*")
+    drawn = F.xxhash64("id", F.lit(2))
+    block = F.when(apart, F.pmod(drawn, "others")).otherwise(F.col("others") + F.pmod(drawn, "joined")).cast("int")
+    partners = F.when(apart, F.sequence(F.lit(0), F.col("others") + F.col("joined") - 1)).otherwise(
+        F.sequence(F.lit(0), F.col("others") - 1))
+    placed = members.join(sizes, ["band", "key"]).select("id", "root", "band", "key", block.alias("side"), partners.alias("partners"))
+    placed = materialize(placed, "blocks")
+    met = placed.join(texts, "id").select("id", "root", "band", "key", "side", "text", F.explode("partners").alias("partner"))
+    pair = met.select("id", "root", "side", "text", "band", "key", F.least("side", "partner").alias("low"),
+                      F.greatest("side", "partner").alias("high"))
+    return pair.groupBy("band", "key", "low", "high").applyInArrow(_block_linker(least), "a bigint, b bigint")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, root`` for every linked id, where ``root`` is the smallest id it is connected to.
 
@@ -224,45 +305,37 @@ def classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id`` for every document; ``class_id`` is the smallest id of its class."""
     spark = documents.sparkSession
     ship_package(spark)
-    sketches = F.arrow_udf(_sketches, "struct<content:binary,bands:array<bigint>,minima:array<tinyint>>").asNondeterministic()
+    sketches = F.arrow_udf(_sketches, "struct<content:binary,length:bigint,bands:array<bigint>,minima:array<tinyint>>").asNondeterministic()
     sketched = documents.select(F.col("doc_id").alias("id"), sketches(F.col("text")).alias("sketch"))
     prints = materialize(sketched.select("id", "sketch.*"), "sketches")
     copies = materialize(prints.where("content IS NOT NULL").groupBy("content").agg(
-        F.min_by(F.struct("id", "bands", "minima"), "id").alias("first")), "distinct-texts")
+        F.min_by(F.struct("id", "length", "bands", "minima"), "id").alias("first")), "distinct-texts")
     members = copies.select(F.col("first.id").alias("id"), F.posexplode("first.bands").alias("band", "key"))
     texts = documents.select(F.col("doc_id").alias("id"), "text")
-
-    links, roots, centres = None, None, 1
-    live = _shared_buckets(members.select("id", "band", "key", F.col("id").alias("root"))).join(
-        copies.select("first.id", "first.minima"), "id")
-    while not (live := materialize(live, "candidates")).isEmpty():
-        # the same choice in every band, so a group that shares many buckets has few centres; they
-        # mostly come from its largest class, and only members outside that class are compared
-        slot = F.pmod(F.xxhash64("id", F.lit(centres)), F.lit(centres))
-        chosen = materialize(live.groupBy("band", "key", slot.alias("slot")).agg(
-            F.min_by(F.struct("id", "root", "minima"), F.struct(F.xxhash64("id"), "id")).alias("centre")).select(
-            "band", "key", F.col("centre.id").alias("a"), F.col("centre.root").alias("a_root"),
-            F.col("centre.minima").alias("a_minima")), "centres")
-        shared = F.size(F.filter(F.zip_with("minima", "a_minima", lambda x, y: x == y), lambda same: same))
-        # written down first: with their size known, few pairs are sent to the texts and not the reverse
-        met = live.join(chosen, ["band", "key"]).where(
-            (F.col("id") != F.col("a")) & (F.col("root") != F.col("a_root")) & (shared >= LEAST_SHARED_MINIMA))
-        pairs = materialize(met.select("a", F.col("id").alias("b")).distinct(), "pairs")
-        found = materialize(verified(pairs, texts, least), "links")
-        if roots is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            roots = components(links)
-        # a centre has met everyone in its bucket and leaves it
-        rest = live.join(chosen.select("band", "key", F.col("a").alias("id")), ["band", "key", "id"], "left_anti")
-        live = _shared_buckets(rest.drop("root").join(roots, "id", "left").select(
-            "id", "band", "key", "minima", F.coalesce("root", "id").alias("root")))
-        centres *= CENTRE_GROWTH
-
-    firsts = copies.select("content", F.col("first.id").alias("id"))
-    if roots is not None:
-        firsts = firsts.join(roots, "id", "left").select("content", F.coalesce("root", "id").alias("class_id"))
-    else:
-        firsts = firsts.withColumnRenamed("id", "class_id")
+    live = materialize(_shared_buckets(members.withColumn("root", F.col("id"))).drop("root").join(
+        copies.select("first.id", "first.length", "first.minima"), "id"), "candidates")
+
+    # the same choice in every band, so a group that shares many buckets has few centres
+    centres = materialize(live.groupBy("band", "key").agg(
+        F.min_by(F.struct("id", "minima"), F.struct(F.xxhash64("id"), "id")).alias("centre")).select(
+        "band", "key", F.col("centre.id").alias("a"), F.col("centre.minima").alias("a_minima")), "centres")
+    shared = F.size(F.filter(F.zip_with("minima", "a_minima", lambda x, y: x == y), lambda same: same))
+    # written down first: with their size known, few pairs are sent to the texts and not the reverse
+    met = live.join(centres, ["band", "key"]).where((F.col("id") != F.col("a")) & (shared >= LEAST_SHARED_MINIMA))
+    pairs = materialize(met.select("a", F.col("id").alias("b")).distinct(), "pairs")
+    links = materialize(verified(pairs, texts, least), "links")
+    roots = components(links)
+
+    # a centre has met everyone in its bucket and leaves it
+    rooted = live.drop("minima").join(centres.drop("a_minima"), ["band", "key"]).join(roots, "id", "left").join(
+        roots.select(F.col("id").alias("a"), F.col("root").alias("centre_root")), "a", "left").where("id <> a").select(
+        "id", "length", "band", "key", F.coalesce("root", "id").alias("root"), F.coalesce("centre_root", "a").alias("centre_root"))
+    rest = materialize(_shared_buckets(rooted), "apart")
+    if not rest.isEmpty():
+        roots = components(links.union(materialize(linked_in_blocks(rest, texts, least), "block-links")))
+
+    firsts = copies.select("content", F.col("first.id").alias("id")).join(roots, "id", "left").select(
+        "content", F.coalesce("root", "id").alias("class_id"))
     # plain tables on both sides, so Spark can split the partition of a much copied text
     return prints.select("id", "content").join(materialize(firsts, "classes"), "content", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("class_id", "id").alias("class_id"))

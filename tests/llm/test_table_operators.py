@@ -102,3 +102,26 @@ def test_near_copies_against_all_pairs(spark):
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
     assert found == dict(enumerate(root))
+
+
+def test_blocks_join_what_one_centre_leaves_apart(spark, monkeypatch):
+    """Variants of one text that lie around the threshold from each other, in blocks of a few texts."""
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 7)
+    rng = random.Random(8)
+    words = [f"w{rng.randint(0, 5000)}" for _ in range(150)]
+    texts = []
+    for i in range(90):
+        changed = list(words)
+        for place in rng.sample(range(150), 1 + i % 9):
+            changed[place] = f"edited{i}"
+        texts.append(" ".join(changed))
+    found = {row.doc_id: row.class_id for row in near_dedup.classes(documents(spark, texts)).collect()}
+    sequences = [near_dedup.shingles(text) for text in texts]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if near_dedup.aligned(sequences[i], sequences[j]):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    assert len(set(root)) > 2
+    assert found == dict(enumerate(root))
