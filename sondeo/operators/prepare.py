@@ -114,6 +114,25 @@ def drop_blocked_poll_ids(df: DataFrame, settings: RaceSettings) -> DataFrame:
                    "left_anti")
 
 
+# Slips of typing in every race's labels: doubled spaces and underscores for hyphens.
+LABEL_PART_RULES = [(None, " {2,}", " "), (None, "_", "-")]
+
+
+def replace_label_parts(df: DataFrame, rules: list[tuple[str | None, str, str]]) -> DataFrame:
+    """Correct parts of the choice label and leave the rest of it as it is.
+
+    A rule is ``(race, pattern, replacement)``; without a race it holds for all.
+    Rules run in order, each on the previous result: every match of the regular
+    expression becomes the replacement, which is plain text. Null labels stay null.
+    """
+    choice = F.col("choice")
+    for race, pattern, replacement in rules:
+        plain = replacement.replace("\\", "\\\\").replace("$", "\\$")
+        corrected = F.regexp_replace(choice, pattern, plain)
+        choice = corrected if race is None else F.when(F.col("race") == race, corrected).otherwise(choice)
+    return df.withColumn("choice", choice)
+
+
 def canonicalize_labels(df: DataFrame, settings: RaceSettings) -> DataFrame:
     """Apply each race's ordered whole-label regex rules to the choice.
 

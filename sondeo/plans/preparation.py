@@ -59,6 +59,13 @@ def numbered_rows(spark: SparkSession, base: str) -> DataFrame:
     return P.numbered_polls(typed_polls(spark, base), settings(spark, base))
 
 
+def corrected_label_rows(spark: SparkSession, base: str, rules=P.LABEL_PART_RULES) -> DataFrame:
+    """Numbered rows without blocked poll numbers, typing slips inside labels corrected."""
+    s = settings(spark, base)
+    df = P.drop_blocked_poll_ids(P.numbered_polls(typed_polls(spark, base), s), s)
+    return P.replace_label_parts(df, rules)
+
+
 def canonical_label_rows(spark: SparkSession, base: str) -> DataFrame:
     """Numbered rows without blocked poll numbers, labels unified by alias rules."""
     s = settings(spark, base)

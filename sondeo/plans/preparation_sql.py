@@ -174,6 +174,8 @@ SELECTED_QUESTION_SQL = chain_until(SELECTED_CTE) + "\nSELECT * FROM selected"
 SINCE_CUTOFF_SQL = chain_until(CUTOFF_CTE) + "\nSELECT * FROM since"
 UNBLOCKED_ROWS_SQL = chain_until(UNBLOCKED_CTE) + "\nSELECT * FROM unblocked"
 NUMBERED_POLLS_SQL = chain_until(NUMBERED_CTE) + "\nSELECT * FROM numbered"
+CORRECTED_LABELS_SQL = chain_until(KEPT_IDS_CTE) + """
+SELECT * REPLACE (replace(regexp_replace(choice, ' {2,}', ' ', 'g'), '_', '-') AS choice) FROM kept"""
 CANONICAL_LABELS_SQL = chain_until(CANONICAL_CTE) + "\nSELECT * FROM canonical"
 MERGED_COALITIONS_SQL = chain_until(COALITIONS_CTE) + "\nSELECT * FROM merged"
 COMPLETE_POLLS_SQL = chain_until(REQUIRED_CTE) + "\nSELECT * FROM complete_polls"
