@@ -5,6 +5,8 @@ it has occurred so far. For a hash function, an Order MinHash sketch takes the
 few labelled shingles with the smallest values and keeps them in text order, so
 two texts agree when they share shingles *and* their order: edit similarity, not
 just overlap. Two sketches make a band; texts that agree in a band are candidates.
+Short texts have too few shingles for that to be reliable. They also meet by pairs of
+their smallest shingles, so many that no two similar ones can miss each other.
 A candidate pair is verified by aligning the two sequences within a band around
 the diagonal that no pair of the wanted similarity can leave.
 
@@ -29,6 +31,8 @@ import re
 from bisect import bisect_left
 from collections import OrderedDict
 from hashlib import blake2b
+from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +45,13 @@ from sondeo.sources.tables import read_table
 WORD = re.compile(r"[^\W_]+")
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# A pair of similarity 0.8 shares one of 24 bands of two sketches with almost 99%, a pair of 0.4 with 1.6%.
+# A long pair of similarity 0.8 shares one of 24 bands of two sketches with almost 99%, a pair of 0.4 with 1.6%;
+# with 20 shingles in all it is 97%, with 5 only 62%.
 BANDS = 24
 SKETCHES_PER_BAND = 2
 SMALLEST = 4
+# Texts of up to so many shingles have keys that similar ones always share. A text similar to one of 24 has 30 at most.
+SHORT = 30
 # Of the 48 smallest shingles, a pair of similarity 0.8 shares fewer than this once in 10,000 times.
 LEAST_SHARED_MINIMA = 27
 # A block holds about so many texts and shingles at most; one longer text is a block of its own.
@@ -125,6 +132,21 @@ def bands(sequence: np.ndarray) -> tuple[list[int], list[int]]:
     return keys.astype(np.int64).tolist(), _mixed(minima).astype(np.int8).tolist()
 
 
+def short_keys(sequence: np.ndarray, least: float = SIMILARITY) -> list[int]:
+    """Keys of a short text, of which any text at least ``least`` similar has one too.
+
+    Such texts have at least ``least`` of this one's shingles in common. Even if all
+    others are smaller, the two smallest common ones are among the first few by value;
+    every two of these, in text order, make a key.
+    """
+    if len(sequence) > SHORT:
+        return []
+    others = len(sequence) - ceil(least * len(sequence) - 1e-9)
+    first = sequence[np.sort(np.argsort(sequence)[:others + 2])]
+    pairs = np.array(list(combinations(first, 2)), np.uint64).reshape(-1, 2)
+    return _mixed((_mixed(pairs[:, 0]) ^ pairs[:, 1]) * _MIX).astype(np.int64).tolist()
+
+
 def aligned(left: np.ndarray, right: np.ndarray, least: float = SIMILARITY) -> float:
     """Similarity of two shingle sequences, or 0.0 if it is below ``least``.
 
@@ -156,14 +178,14 @@ def aligned(left: np.ndarray, right: np.ndarray, least: float = SIMILARITY) -> f
 
 
 def _sketches(texts: pa.Array) -> pa.Array:
-    """Digest and length of the whole sequence and its band keys; null, 0 and empty without words."""
+    """Digest and length of the whole sequence, its band keys and then its short keys; null, 0 and empty without words."""
     contents, lengths, keys, minima = [], [], [], []
     for text in texts:
         sequence = shingles(text.as_py())
         contents.append(blake2b(sequence.tobytes(), digest_size=16).digest() if len(sequence) else None)
         lengths.append(len(sequence))
         own_keys, own_minima = bands(sequence) if len(sequence) else ([], [])
-        keys.append(own_keys)
+        keys.append(own_keys + short_keys(sequence))
         minima.append(own_minima)
     return pa.StructArray.from_arrays(
         [pa.array(contents, pa.binary()), pa.array(lengths, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
@@ -311,6 +333,8 @@ def classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     copies = materialize(prints.where("content IS NOT NULL").groupBy("content").agg(
         F.min_by(F.struct("id", "length", "bands", "minima"), "id").alias("first")), "distinct-texts")
     members = copies.select(F.col("first.id").alias("id"), F.posexplode("first.bands").alias("band", "key"))
+    # short keys follow those of the bands, in no order that two texts would share
+    members = members.withColumn("band", F.least("band", F.lit(BANDS)))
     texts = documents.select(F.col("doc_id").alias("id"), "text")
     live = materialize(_shared_buckets(members.withColumn("root", F.col("id"))).drop("root").join(
         copies.select("first.id", "first.length", "first.minima"), "id"), "candidates")
@@ -321,7 +345,8 @@ def classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
         "band", "key", F.col("centre.id").alias("a"), F.col("centre.minima").alias("a_minima")), "centres")
     shared = F.size(F.filter(F.zip_with("minima", "a_minima", lambda x, y: x == y), lambda same: same))
     # written down first: with their size known, few pairs are sent to the texts and not the reverse
-    met = live.join(centres, ["band", "key"]).where((F.col("id") != F.col("a")) & (shared >= LEAST_SHARED_MINIMA))
+    met = live.join(centres, ["band", "key"]).where((F.col("id") != F.col("a")) & (
+        (shared >= LEAST_SHARED_MINIMA) | (F.col("length") <= SHORT)))
     pairs = materialize(met.select("a", F.col("id").alias("b")).distinct(), "pairs")
     links = materialize(verified(pairs, texts, least), "links")
     roots = components(links)

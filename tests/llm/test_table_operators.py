@@ -104,6 +104,17 @@ def test_near_copies_against_all_pairs(spark):
     assert found == dict(enumerate(root))
 
 
+def test_short_texts_always_meet(spark):
+    """Pairs at a similarity of 0.8 and little more: a text of 8 to 28 words and the same with words added."""
+    texts, expected = [], {}
+    for i in range(210):
+        words = [f"w{i}x{j}" for j in range(8 + i % 21)]
+        added = [f"new{i}x{j}" for j in range((len(words) - 4) // 4)]
+        expected |= {len(texts): len(texts), len(texts) + 1: len(texts)}
+        texts += [" ".join(words), " ".join(words + added)]
+    assert {row.doc_id: row.class_id for row in near_dedup.classes(documents(spark, texts)).collect()} == expected
+
+
 def test_blocks_join_what_one_centre_leaves_apart(spark, monkeypatch):
     """Variants of one text that lie around the threshold from each other, in blocks of a few texts."""
     monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 7)
