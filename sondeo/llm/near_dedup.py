@@ -10,8 +10,7 @@ their smallest shingles, so many that no two similar ones can miss each other.
 A candidate pair is verified by aligning the two sequences within a band around
 the diagonal that no pair of the wanted similarity can leave.
 
-Similarity is aligned shingles over all distinct shingles of both, 0.8 or more by
-default. Classes are the connected groups of such links. Identical texts are
+Similarity is aligned shingles over all distinct shingles of both, 0.8 or more. Classes are the connected groups of such links. Identical texts are
 joined beforehand, so copies are never compared. Within a bucket of candidates,
 every member is first compared with one centre, which settles most buckets. What
 still lies apart from the centre's class meets the rest of its bucket in blocks of
@@ -44,6 +43,7 @@ from sondeo.sources.tables import read_table
 
 WORD = re.compile(r"[^\W_]+")
 SHINGLE_WORDS = 5
+# The bands and the least shared minima below are made for this similarity.
 SIMILARITY = 0.8
 # A long pair of similarity 0.8 shares one of 24 bands of two sketches with almost 99%, a pair of 0.4 with 1.6%;
 # with 20 shingles in all it is 97%, with 5 only 62%.
@@ -323,7 +323,7 @@ def _settled(edges: DataFrame) -> bool:
     return odd.isEmpty()
 
 
-def classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
+def classes(documents: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for every document; ``class_id`` is the smallest id of its class."""
     spark = documents.sparkSession
     ship_package(spark)
@@ -348,7 +348,7 @@ def classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     met = live.join(centres, ["band", "key"]).where((F.col("id") != F.col("a")) & (
         (shared >= LEAST_SHARED_MINIMA) | (F.col("length") <= SHORT)))
     pairs = materialize(met.select("a", F.col("id").alias("b")).distinct(), "pairs")
-    links = materialize(verified(pairs, texts, least), "links")
+    links = materialize(verified(pairs, texts, SIMILARITY), "links")
     roots = components(links)
 
     # a centre has met everyone in its bucket and leaves it
@@ -357,7 +357,7 @@ def classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
         "id", "length", "band", "key", F.coalesce("root", "id").alias("root"), F.coalesce("centre_root", "a").alias("centre_root"))
     rest = materialize(_shared_buckets(rooted), "apart")
     if not rest.isEmpty():
-        roots = components(links.union(materialize(linked_in_blocks(rest, texts, least), "block-links")))
+        roots = components(links.union(materialize(linked_in_blocks(rest, texts, SIMILARITY), "block-links")))
 
     firsts = copies.select("content", F.col("first.id").alias("id")).join(roots, "id", "left").select(
         "content", F.coalesce("root", "id").alias("class_id"))
@@ -372,9 +372,9 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     return members.join(mixed.select("band", "key"), ["band", "key"])
 
 
-def without_near_copies(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
+def without_near_copies(documents: DataFrame) -> DataFrame:
     """One document of each class, the one with the smallest ``doc_id``, as it is."""
-    dropped = classes(documents, least).where("doc_id <> class_id").select("doc_id").distinct()
+    dropped = classes(documents).where("doc_id <> class_id").select("doc_id").distinct()
     return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
 
 

@@ -1,5 +1,6 @@
 """Operators over whole tables, against brute force on small rows made for the test."""
 
+import inspect
 import random
 from collections import Counter
 
@@ -115,6 +116,11 @@ def test_short_texts_always_meet(spark):
     assert {row.doc_id: row.class_id for row in near_dedup.classes(documents(spark, texts)).collect()} == expected
 
 
+def test_similarity_is_the_one_that_the_bands_are_made_for():
+    for function in (near_dedup.classes, near_dedup.without_near_copies):
+        assert list(inspect.signature(function).parameters) == ["documents"]
+
+
 def test_blocks_join_what_one_centre_leaves_apart(spark, monkeypatch):
     """Variants of one text that lie around the threshold from each other, in blocks of a few texts."""
     monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 7)
