@@ -6,9 +6,10 @@ its text that lies in links. The best container holds the article. Siblings
 that score well or read like paragraphs are kept with it, and if the container
 lies within an ``article`` or ``main`` element, all of that element is taken.
 
-Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts
-and styles are left out beforehand, by element or by the words in their class
-and id. Null and empty pages give an empty text. Nothing else is dropped or
+Menus, headers, footers, scripts and styles are left out beforehand. So are forms
+and what the words in class and id call a sidebar, notice, advert or the like,
+unless such an element holds the page's article or most of its text: a class such
+as ``no-sidebar`` may well stand on the wrapper of everything. Null and empty pages give an empty text. Nothing else is dropped or
 shortened. Unclosed and misplaced tags are accepted as browsers accept them.
 """
 
@@ -25,13 +26,13 @@ from sondeo.session import ship_package
 from sondeo.sources.tables import read_table
 
 LEFT_OUT = frozenset("""
-head script style noscript template nav header footer aside form button select textarea
+head script style noscript template nav header footer aside button select textarea
 iframe object svg canvas audio video dialog menu
 """.split())
 WHOLE = ("article", "main")
 BLOCKS = frozenset("""
 html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody
-tfoot tr td th blockquote pre figure figcaption address fieldset details summary hgroup center hr
+tfoot tr td th blockquote pre figure figcaption address form fieldset details summary hgroup center hr
 """.split()) | LEFT_OUT
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end when one of the same set begins.
@@ -45,18 +46,35 @@ subscribe subscription signup login social share sharing related recommended rec
 breadcrumbs menu nav navbar navigation pagination pager footer header masthead popup modal overlay toolbar
 skip hidden
 """.split())
+# Readers' replies can be longer than the article they follow.
+REPLIES = frozenset("comment comments disqus respond".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 # A sibling is kept from this part of the best score, or as a paragraph of this length.
 SIBLING_SHARE = 0.2
+# An element named like surroundings needs this part of the page's points to be its text.
+LEAST_PART = 1 / 3
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 PARAGRAPH_CHARS = 80
 MOST_LINKED = 0.25
 
 
+class _Region:
+    """What one element named like surroundings holds, without such elements inside it; or the rest of the page."""
+
+    __slots__ = ("outer", "replies", "within", "left_out", "points", "articles", "all_points", "all_articles")
+
+    def __init__(self, outer: "_Region | None" = None, replies: bool = False, within: int = 0):
+        self.outer, self.replies, self.left_out = outer, replies, False
+        self.within = within  # so many articles are around it
+        self.points, self.articles = 0.0, 0
+        self.all_points, self.all_articles = 0.0, 0  # with the regions inside
+
+
 class _Node:
-    __slots__ = ("tag", "parent", "left_out", "points", "chars", "linked", "first", "last")
+    __slots__ = ("tag", "parent", "left_out", "region", "points", "chars", "linked", "first", "last")
 
-    def __init__(self, tag: str, parent: "_Node | None", left_out: bool, first: int):
-        self.tag, self.parent, self.left_out = tag, parent, left_out
+    def __init__(self, tag: str, parent: "_Node | None", left_out: bool, region: _Region, first: int):
+        self.tag, self.parent, self.left_out, self.region = tag, parent, left_out, region
         self.points, self.chars, self.linked = 0.0, 0, 0
         self.first, self.last = first, first  # its blocks
 
@@ -66,9 +84,10 @@ class _Tree(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = self.at = _Node("", None, False, 0)
+        self.regions = [_Region()]
+        self.root = self.at = _Node("", None, False, self.regions[0], 0)
         self.nodes = [self.root]
-        self.blocks: list[str] = []
+        self.blocks: list[tuple[str, _Node, int]] = []  # text, element and linked characters
         self.run: list[str] = []
         self.links = self.linked = 0
 
@@ -83,9 +102,17 @@ class _Tree(HTMLParser):
         self.make_room(tag)
         if tag in VOID:
             return
-        left_out = self.at.left_out or tag in LEFT_OUT or (
-            tag not in ("html", "body", *WHOLE) and self.surrounds(attrs))
-        self.at = _Node(tag, self.at, left_out, len(self.blocks))
+        region, named = self.at.region, frozenset()
+        left_out = self.at.left_out or tag in LEFT_OUT
+        if not left_out and tag in WHOLE:
+            region.articles += 1
+        elif not left_out and tag not in ("html", "body"):
+            left_out = self.hidden(attrs)
+            named = self.surroundings(attrs)
+            if named or tag == "form":
+                region = _Region(region, not REPLIES.isdisjoint(named), self.articles_around())
+                self.regions.append(region)
+        self.at = _Node(tag, self.at, left_out, region, len(self.blocks))
         self.nodes.append(self.at)
 
     def handle_startendtag(self, tag, attrs):
@@ -109,15 +136,23 @@ class _Tree(HTMLParser):
             if self.links:
                 self.linked += len(data)
 
+    def articles_around(self) -> int:
+        count, node = 0, self.at
+        while node:
+            count += node.tag in WHOLE
+            node = node.parent
+        return count
+
+    @staticmethod
+    def hidden(attrs) -> bool:
+        return any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+
     @staticmethod
-    def surrounds(attrs) -> bool:
-        for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if name in ("class", "id", "role") and value and not SURROUNDINGS.isdisjoint(
-                    part.lower() for part in NAME_PARTS.findall(value)):
-                return True
-        return False
+    def surroundings(attrs) -> frozenset:
+        """The words of an element's class, id and role that name surroundings."""
+        return SURROUNDINGS.intersection(
+            part.lower() for name, value in attrs if name in ("class", "id", "role") and value
+            for part in NAME_PARTS.findall(value))
 
     def make_room(self, tag: str):
         """End what cannot contain ``tag``: open paragraphs and the item before."""
@@ -142,21 +177,41 @@ class _Tree(HTMLParser):
         if self.run:
             text = " ".join("".join(self.run).split())
             if text:
-                self.blocks.append(text)
-                self.score(text)
+                self.blocks.append((text, self.at, min(self.linked, len(text))))
             self.run = []
         self.linked = 0
 
-    def score(self, text: str):
-        linked = min(self.linked, len(text))
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
-        node = self.at if self.at.tag not in ("p", "pre", "h1", "h2", "h3", "h4", "h5", "h6") else self.at.parent
+    def judge_regions(self):
+        """Leave out the surroundings, but nothing that holds the article."""
+        for text, node, linked in self.blocks:
+            if node.tag not in HEADINGS:
+                node.region.points += _points(text) * (1 - linked / len(text))
+        for region in reversed(self.regions):
+            region.all_points += region.points
+            region.all_articles += region.articles
+            if region.outer:
+                region.outer.all_points += region.all_points
+                region.outer.all_articles += region.all_articles
+        least = LEAST_PART * self.regions[0].all_points
+        for region in self.regions[1:]:
+            outer = region.outer
+            has_article = region.all_articles and not outer.articles
+            has_most = region.all_points > outer.points and region.all_points >= least and (
+                outer.articles == region.within and not (region.replies and region.within and outer.points))
+            region.left_out = outer.left_out or not (has_article or has_most)
+            # from here on with all that is kept around it
+            region.points += outer.points
+            region.articles += outer.articles
+
+    def score(self, text: str, at: _Node, linked: int):
+        points = _points(text)
+        node = at if at.tag not in ("p", "pre", *HEADINGS) else at.parent
         share = 1.0
         while node:
             node.points += points * share
             share /= 2
             node = node.parent
-        node = self.at
+        node = at
         while node:
             node.chars += len(text)
             node.linked += linked
@@ -166,6 +221,14 @@ class _Tree(HTMLParser):
         HTMLParser.close(self)
         self.end_block()
         self.leave(self.root)
+        self.judge_regions()
+        for text, node, linked in self.blocks:
+            if not node.region.left_out:
+                self.score(text, node, linked)
+
+
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
 
 
 def _rating(node: _Node) -> float:
@@ -192,7 +255,8 @@ def main_text(html: str | None) -> str:
         chosen = [node for node in tree.nodes if node.parent is best.parent and (
             node is best or _rating(node) >= enough > 0 or node.tag == "p" and node.chars >= PARAGRAPH_CHARS
             and node.linked <= MOST_LINKED * node.chars)]
-    return "\n".join(block for node in chosen for block in tree.blocks[node.first:node.last])
+    return "\n".join(text for node in chosen for text, at, _ in tree.blocks[node.first:node.last]
+                     if not at.region.left_out)
 
 
 def extractor(spark: SparkSession):

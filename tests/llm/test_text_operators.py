@@ -43,6 +43,19 @@ def test_main_text_leaves_out_the_surroundings():
     assert html_text.main_text("<div>" * 2000 + "deep") == "deep"
 
 
+def test_wrappers_named_like_surroundings_keep_the_article():
+    """Made-up pages whose whole text lies in an element that sounds like a sidebar or in a form."""
+    body = "<p>First, a long enough paragraph of the article.</p><p>Second, one more of them.</p>"
+    text = "First, a long enough paragraph of the article.\nSecond, one more of them."
+    side = '<div class="sidebar"><p>Aside, really</p></div>'
+    for start, end in (('<div class="content has-sidebar">', "</div>"), ('<div id="no-sidebar"><main>', "</main></div>"),
+                       ("<form action=x><div>", "</div></form>"), ('<main><div class="has-sidebar">', "</div></main>")):
+        assert html_text.main_text(f"<body>{start}{body}{end}{side}") == text
+    replies = '<div id="comments">' + "<p>Nice, very, very, very, very nice</p>" * 20 + "</div>"
+    assert html_text.main_text(f"<article>{body}</article>{replies}") == text
+    assert html_text.main_text(f"<main>{body}{replies}</main>") == text
+
+
 def test_edited_licence_is_found_and_others_are_not():
     index = licenses.TemplateIndex(tuple(licenses.NOTICES))
     edited = dict(licenses.NOTICES[3:4])["MIT"].replace("merge", "mingle")
