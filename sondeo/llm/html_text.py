@@ -3,7 +3,8 @@
 Every paragraph earns points for its length and its commas and passes them to
 its ancestors, less with each level; a container's total is cut by the share of
 its text that lies in links. The best container holds the article. Siblings
-that score well or read like paragraphs are kept with it, and if the container
+that score well or read like paragraphs are kept with it, and so are headings and
+unlinked text between them or right before, however short. If the container
 lies within an ``article`` or ``main`` element, all of that element is taken.
 
 Menus, headers, footers, scripts and styles are left out beforehand. So are forms
@@ -235,6 +236,30 @@ def _rating(node: _Node) -> float:
     return node.points * (1 - node.linked / node.chars) if node.chars else 0.0
 
 
+def _with_short_parts(tree: _Tree, places: list[int]) -> list[int]:
+    """Places of the kept blocks with the headings and short paragraphs that belong to them."""
+    def reads(place: int) -> bool:
+        text, node, linked = tree.blocks[place]
+        return node.tag in HEADINGS or node.region.left_out or linked <= MOST_LINKED * len(text)
+
+    def is_part(place: int) -> bool:
+        node = tree.blocks[place][1]
+        return node.tag in ("p", *HEADINGS) and not node.region.left_out
+
+    kept, first, last = set(places), min(places), max(places)
+    kept.update(place for place in range(first, last) if reads(place))
+    before = first
+    while before and reads(before - 1):
+        before -= 1
+        if is_part(before):  # what stands before the first heading or paragraph is no part of the article
+            first = before
+    kept.update(range(first, min(places)))
+    while last + 1 < len(tree.blocks) and tree.blocks[last + 1][1].tag == "p" and reads(last + 1):
+        last += 1
+        kept.add(last)
+    return sorted(kept)
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the page's article, one per line."""
     if not html:
@@ -255,8 +280,10 @@ def main_text(html: str | None) -> str:
         chosen = [node for node in tree.nodes if node.parent is best.parent and (
             node is best or _rating(node) >= enough > 0 or node.tag == "p" and node.chars >= PARAGRAPH_CHARS
             and node.linked <= MOST_LINKED * node.chars)]
-    return "\n".join(text for node in chosen for text, at, _ in tree.blocks[node.first:node.last]
-                     if not at.region.left_out)
+    places = [place for node in chosen for place in range(node.first, node.last)]
+    if places and not whole:
+        places = _with_short_parts(tree, places)
+    return "\n".join(text for text, at, _ in map(tree.blocks.__getitem__, places) if not at.region.left_out)
 
 
 def extractor(spark: SparkSession):

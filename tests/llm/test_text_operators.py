@@ -56,6 +56,15 @@ def test_wrappers_named_like_surroundings_keep_the_article():
     assert html_text.main_text(f"<main>{body}{replies}</main>") == text
 
 
+def test_headings_and_short_paragraphs_beside_the_text_stay():
+    long = "<p>" + "A long paragraph, with commas, of the article. " * 8 + "</p>"
+    page = f"""<body><div><a href=x>Menu</a></div><div><h1>Title</h1><div>By me</div><div>{long * 6}</div><h2>Part</h2>
+      <p>Short.</p><div>{long * 2}</div><p>The end.</p><h3>More to read</h3><ul><li><a href=y>Other</a></ul></div>"""
+    lines = html_text.main_text(page).split("\n")
+    assert [line for line in lines if len(line) < 80] == ["Title", "By me", "Part", "Short.", "The end."]
+    assert len(lines) == 13
+
+
 def test_edited_licence_is_found_and_others_are_not():
     index = licenses.TemplateIndex(tuple(licenses.NOTICES))
     edited = dict(licenses.NOTICES[3:4])["MIT"].replace("merge", "mingle")
