@@ -4,7 +4,7 @@ List entries are dated: an entry is added on one day and perhaps removed on
 another. They become validity intervals, and each capture is held against the
 entries that were in force at its fetch time, so an old crawl is judged by the
 lists of its day. An entry is a domain, which covers its subdomains, or a host
-with a path, which covers everything below that path.
+with a path, which covers everything below that path. Case matters in paths only.
 
 Captures without a URL or fetch time match nothing. An undated addition holds
 from the start and an undated removal is ignored; of an addition and a removal
@@ -39,10 +39,16 @@ def covering_entries(url: Column) -> Column:
     return F.array_distinct(F.concat(domains, paths))
 
 
+def listed(entry: Column) -> Column:
+    """An entry as ``covering_entries`` writes it: host in lower case, path as it is, no slash at the end."""
+    bare = F.rtrim(entry, F.lit("/"))
+    return F.concat(F.lower(F.substring_index(bare, "/", 1)), F.regexp_extract(bare, "(?s)/.*", 0))
+
+
 def validity(changes: DataFrame) -> DataFrame:
     """Dated changes ``list, entry, added, dated`` as intervals ``[since, until)``."""
     dated = changes.where("entry IS NOT NULL AND added IS NOT NULL AND (dated IS NOT NULL OR added)")
-    states = dated.groupBy("list", F.lower(F.rtrim(F.col("entry"), F.lit("/"))).alias("entry"),
+    states = dated.groupBy("list", listed(F.col("entry")).alias("entry"),
                            F.coalesce("dated", F.lit("0001-01-01").cast("timestamp")).alias("since")).agg(
         F.min("added").alias("added"))
     following = F.lead("since").over(Window.partitionBy("list", "entry").orderBy("since"))

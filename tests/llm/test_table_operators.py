@@ -60,11 +60,13 @@ def test_mix_meets_its_targets(spark):
 def test_lists_apply_as_of_the_fetch(spark):
     changes = spark.createDataFrame(
         [("spam", "bad.org", True, "2024-01-01"), ("spam", "bad.org", False, "2024-02-01"),
-         ("spam", "bad.org", True, "2024-03-01"), ("ads", "ok.org/ads/", True, None), ("x", None, True, None)],
+         ("spam", "bad.org", True, "2024-03-01"), ("ads", "ok.org/ads/", True, None), ("x", None, True, None),
+         ("adult", "Case.org/Adult", True, None)],
         "list string, entry string, added boolean, dated string").selectExpr("list", "entry", "added", "timestamp(dated) dated")
     asked = [("http://a.Bad.org/x", "2024-01-01", True), ("http://bad.org", "2024-02-01", False),
              ("https://u@bad.org:8/", "2024-06-01", True), ("http://notbad.org/", "2024-06-01", False),
              ("http://ok.org/ads/1?q", "2020-01-01", True), ("http://ok.org/adsense", "2020-01-01", False),
+             ("http://case.ORG/Adult/1", "2020-01-01", True), ("http://case.org/adult/1", "2020-01-01", False),
              (None, "2024-01-01", False), ("no url", None, False)]
     captures = spark.createDataFrame([(i, url, at) for i, (url, at, _) in enumerate(asked)],
                                      "id int, url string, at string").selectExpr("id", "url", "timestamp(at) fetched_at")
