@@ -6,7 +6,7 @@ encoded. Every stage but the last keeps the columns of ``documents``.
 
 Null texts count as empty. They pass the toxicity filter, all but one of them go
 as exact copies of each other, and they yield no tokens. Empty tables pass through.
-Rows that share a ``doc_id`` share its fate.
+Each row counts for itself, also if its ``doc_id`` is null or repeated.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ reads the index in place: only the batch's digests move. Digests not found are
 appended. The texts themselves never leave the scan.
 
 A null text counts as an empty one. Of equal texts in a batch the one with the
-most code points stays, then the smallest ``doc_id``; a text that an earlier
+most code points stays, then the smallest ``doc_id``, null last; a text that an earlier
 batch brought in is represented by the row kept then.
 """
 
@@ -18,17 +18,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondeo.session import materialize, remove_at_exit, scratch_path
+from sondeo.session import ROW_KEY, materialize, remove_at_exit, scratch_path, with_row_keys
 from sondeo.sources.tables import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
-    """``doc_id``, digest of the normalised text and the original's code points."""
+    """Row key, ``doc_id``, digest of the normalised text and the original's code points."""
+    row = F.col(ROW_KEY) if ROW_KEY in documents.columns else F.monotonically_increasing_id().alias(ROW_KEY)
     text = F.coalesce("text", F.lit(""))
     return documents.select(
-        "doc_id",
+        row, "doc_id",
         F.sha2(F.regexp_replace(text, WHITE_SPACE, "").cast("binary"), 256).alias("text_sha256"),
         F.length(text).cast("long").alias("code_points"),
     )
@@ -56,36 +57,42 @@ def deduplicate(documents: DataFrame, index: str) -> DataFrame:
     group_size, kept, text_sha256``. ``group_size`` counts the equal texts of
     this batch.
     """
+    return _decisions(documents, index).drop(ROW_KEY)
+
+
+def _decisions(documents: DataFrame, index: str) -> DataFrame:
+    """The rows of ``deduplicate`` with their row keys."""
     spark = documents.sparkSession
     prints = materialize(fingerprints(documents), "text-digests")
     # partial sums before the shuffle: a text copied millions of times sends a row per task
     groups = materialize(prints.groupBy("text_sha256").agg(
-        F.min(F.struct(-F.col("code_points"), "doc_id"))["doc_id"].alias("best_id"),
+        F.min(F.struct(-F.col("code_points"), F.isnull("doc_id"), "doc_id", ROW_KEY)).alias("best"),
         F.count("*").alias("group_size")), "text-groups")
 
     known = spark.table(index)
     fresh = groups.join(known.hint("merge"), "text_sha256", "left_anti")
-    fresh = materialize(fresh.select("text_sha256", F.col("best_id").alias("keep_id"),
-                                     F.col("group_size").alias("seen")), "new-texts")
+    fresh = materialize(fresh.select("text_sha256", F.col("best.doc_id").alias("keep_id"),
+                                     F.col("group_size").alias("seen"), F.col("best")[ROW_KEY].alias("keep_row")), "new-texts")
     buckets = int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").first()[1])
     earlier = groups.join(known.select("text_sha256", "keep_id").hint("merge"), "text_sha256")
     decided = materialize(
-        earlier.select("text_sha256", "keep_id", "group_size", F.lit(False).alias("fresh")).union(
-            fresh.select("text_sha256", "keep_id", F.col("seen").alias("group_size"), F.lit(True))),
+        earlier.select("text_sha256", "keep_id", "group_size", F.lit(None).cast("bigint").alias("keep_row")).union(
+            fresh.select("text_sha256", "keep_id", F.col("seen").alias("group_size"), "keep_row")),
         "text-decisions")
     # one sorted file per bucket and batch
-    fresh.repartition(buckets, "text_sha256").write.insertInto(index)
+    fresh.drop("keep_row").repartition(buckets, "text_sha256").write.insertInto(index)
 
     # both sides are plain tables, so Spark can split the partition of a much copied text
     return prints.join(decided, "text_sha256").select(
-        "doc_id", "keep_id", "group_size",
-        (F.col("fresh") & (F.col("doc_id") == F.col("keep_id"))).alias("kept"), "text_sha256")
+        ROW_KEY, "doc_id", "keep_id", "group_size",
+        F.col(ROW_KEY).eqNullSafe(F.col("keep_row")).alias("kept"), "text_sha256")
 
 
 def without_copies(documents: DataFrame, index: str) -> DataFrame:
-    """The documents that stay, as they are; rows that share a ``doc_id`` stay or go together."""
-    dropped = deduplicate(documents, index).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """The documents that stay, as they are: one row of each text, whatever its ``doc_id``."""
+    keyed = with_row_keys(documents)
+    dropped = _decisions(keyed, index).where("NOT kept").select(ROW_KEY)
+    return keyed.join(dropped, ROW_KEY, "left_anti").select(*documents.columns)
 
 
 def new_index(spark: SparkSession) -> str:
@@ -107,9 +114,9 @@ WITH d AS (
          sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', '', 'g')) AS text_sha256
   FROM documents)
 SELECT doc_id,
-       first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY n DESC, doc_id) AS keep_id,
+       first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY n DESC, doc_id NULLS LAST) AS keep_id,
        count(*) OVER (PARTITION BY text_sha256) AS group_size,
-       doc_id = first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY n DESC, doc_id) AS kept,
+       row_number() OVER (PARTITION BY text_sha256 ORDER BY n DESC, doc_id NULLS LAST) = 1 AS kept,
        text_sha256
 FROM d
 """

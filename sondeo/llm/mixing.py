@@ -19,7 +19,7 @@ from random import Random
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sondeo.session import materialize
+from sondeo.session import ROW_KEY, materialize, with_row_keys
 from sondeo.sources.tables import read_table
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
@@ -95,13 +95,15 @@ def copies_per_document(sized: DataFrame, seed: int = 7) -> DataFrame:
 def mix(documents: DataFrame, seed: int = 7) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it.
 
-    Keeps the columns of ``documents``; ``doc_id`` must be unique.
+    Keeps the columns of ``documents``. Each row counts for itself, also if its
+    ``doc_id`` is null or repeated.
     """
-    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    copies = copies_per_document(sized, seed).where("copies > 0").select(F.col("doc_id").alias("_taken"), "copies")
-    taken = documents.join(copies, F.col("doc_id") == F.col("_taken"))
+    keyed = with_row_keys(documents)
+    sized = keyed.select(F.struct("doc_id", ROW_KEY).alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+    copies = copies_per_document(sized, seed).where("copies > 0").select(F.col("doc_id")[ROW_KEY].alias(ROW_KEY), "copies")
+    taken = keyed.join(copies, ROW_KEY)
     repeated = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*[documents[name] for name in documents.columns])
+    return repeated.select(*[keyed[name] for name in documents.columns])
 
 
 def document_mix(spark: SparkSession, store: str) -> DataFrame:

@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondeo.session import materialize, ship_package
+from sondeo.session import ROW_KEY, materialize, ship_package, with_row_keys
 from sondeo.sources.tables import read_table
 
 WORD = re.compile(r"[^\W_]+")
@@ -324,7 +324,10 @@ def _settled(edges: DataFrame) -> bool:
 
 
 def classes(documents: DataFrame) -> DataFrame:
-    """``doc_id, class_id`` for every document; ``class_id`` is the smallest id of its class."""
+    """``doc_id, class_id`` for every document; ``class_id`` is the smallest id of its class.
+
+    ``doc_id`` must be unique and never null.
+    """
     spark = documents.sparkSession
     ship_package(spark)
     sketches = F.arrow_udf(_sketches, "struct<content:binary,length:bigint,bands:array<bigint>,minima:array<tinyint>>").asNondeterministic()
@@ -373,9 +376,13 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
 
 
 def without_near_copies(documents: DataFrame) -> DataFrame:
-    """One document of each class, the one with the smallest ``doc_id``, as it is."""
-    dropped = classes(documents).where("doc_id <> class_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """One document of each class, the one with the smallest ``doc_id``, null last, as it is."""
+    keyed = with_row_keys(documents)
+    found = classes(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")).withColumnRenamed("doc_id", ROW_KEY)
+    found = materialize(found.join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY), "row-classes")
+    first = found.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW_KEY))[ROW_KEY].alias(ROW_KEY))
+    dropped = found.select(ROW_KEY).join(first, ROW_KEY, "left_anti")
+    return keyed.join(dropped, ROW_KEY, "left_anti").select(*documents.columns)
 
 
 def document_classes(spark: SparkSession, store: str) -> DataFrame:

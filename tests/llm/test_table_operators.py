@@ -57,6 +57,21 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(rows).count() == got.copies.sum()
 
 
+def test_rows_with_null_and_repeated_ids_count_once_each(spark):
+    texts = [f"text number {i} of its own" for i in range(6)]
+    ids = [None, None, 1, 1, 1, 2]
+    whole = list(zip(ids, texts)) + [(1, texts[2]), (1, texts[2]), (None, "same"), (None, "same"), (7, "same"), (None, "alone")]
+    rows = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in whole], SCHEMA)
+    expected = sorted([*texts, "same", "alone"])
+    exact = exact_dedup.without_copies(rows, exact_dedup.new_index(spark)).collect()
+    assert sorted(row.text for row in exact) == expected and [row.doc_id for row in exact if row.text == "same"] == [7]
+    near = near_dedup.without_near_copies(rows).collect()
+    assert sorted(row.text for row in near) == expected and [row.doc_id for row in near if row.text == "same"] == [7]
+    taken = Counter(row.text for row in mixing.mix(rows).collect())
+    had = Counter(text for _, text in whole)
+    assert taken.keys() == had.keys() and all(had[text] <= taken[text] <= 2 * had[text] for text in had)
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     changes = spark.createDataFrame(
         [("spam", "bad.org", True, "2024-01-01"), ("spam", "bad.org", False, "2024-02-01"),
