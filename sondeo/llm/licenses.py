@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondeo.llm.license_notices import NOTICES
+from sondeo.llm.license_notices import NOTICES, templates as all_templates
 from sondeo.session import ship_package
 from sondeo.sources.tables import read_table
 
@@ -96,25 +96,28 @@ class TemplateIndex:
     def __init__(self, templates: tuple[tuple[str, str], ...]):
         self.names = [name for name, _ in templates]
         self.sequences = [np.unique(shingles(text)) for _, text in templates]
-        found: dict[int, set[int]] = {}
+        keys_of, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for i, (_, text) in enumerate(templates):
             sequence = shingles(text)
             # the longest window that fits in the copy wherever a text's windows begin
             fitting = max(length for length in WINDOWS if length == 1 or 5 * length <= 4 * len(sequence))
             for length, keys in window_keys(sequence, stride=False):
                 if length == fitting:
-                    for key in np.concatenate(keys).tolist():
-                        found.setdefault(key, set()).add(i)
-        self.templates = found
-        self.keys = np.array(sorted(found), np.uint64)
+                    keys_of.append(np.unique(np.concatenate(keys)))
+                    owners.append(np.full(len(keys_of[-1]), i))
+        # whole licences have many keys: sorted arrays, with a key once for each of its templates
+        every = np.concatenate(keys_of)
+        order = np.argsort(every, kind="stable")
+        self.keys, self.templates = every[order], np.concatenate(owners)[order]
 
     def candidates(self, sequence: np.ndarray) -> set[int]:
         met: set[int] = set()
         for _, bands in window_keys(sequence, stride=True):
             asked = np.concatenate(bands)
             place = np.minimum(np.searchsorted(self.keys, asked), len(self.keys) - 1)
-            for key in asked[self.keys[place] == asked].tolist():
-                met |= self.templates[key]
+            hits = np.unique(asked[self.keys[place] == asked])
+            for start, end in zip(np.searchsorted(self.keys, hits), np.searchsorted(self.keys, hits, side="right")):
+                met.update(self.templates[start:end].tolist())
         return met
 
     def scan(self, text: str | None) -> list[dict]:
@@ -161,7 +164,7 @@ def scanner(spark: SparkSession, templates: list[tuple[str, str]]):
 
 def scan(documents: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """A row per document and licence found: ``doc_id, license, contained, first_word, last_word``."""
-    find = scanner(documents.sparkSession, templates or NOTICES)
+    find = scanner(documents.sparkSession, templates or all_templates())
     return documents.select("doc_id", F.explode(find(F.col("text"))).alias("found")).select("doc_id", "found.*")
 
 

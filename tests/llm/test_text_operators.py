@@ -5,7 +5,7 @@ import random
 import pytest
 import tiktoken
 
-from sondeo.llm import bpe, crf, html_text, licenses, toxicity
+from sondeo.llm import bpe, crf, html_text, license_notices, licenses, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +74,20 @@ def test_edited_licence_is_found_and_others_are_not():
     assert index.scan(None) == index.scan("") == index.scan("a licence to sing is all they wanted") == []
 
 
+def test_common_licences_are_told_apart():
+    known = license_notices.templates()
+    index = licenses.TemplateIndex(tuple(known))
+    for name, text in known:
+        assert name in [match["license"] for match in index.scan(f"Some words before. {text} Some words after.")], name
+    for text, name in (
+            ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+             "General Public License as published by the Free Software Foundation, either version 3", "AGPL"),
+            ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+            ("This is licensed under a Creative Commons Attribution-Share Alike 2.5 Spain License", "CC-BY-SA-2.5"),
+            (dict(known)["GPL-2.0"], "GPL-2.0"), (dict(known[-15:])["LGPL-2.1"], "LGPL-2.1")):
+        assert index.scan(text)[0]["license"] == name
+
+
 def test_tagger_finds_planted_words_and_their_unseen_forms():
     """Invented words: 'grobb-' stands for insults in otherwise neutral texts."""
     rng = random.Random(5)
