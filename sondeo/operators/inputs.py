@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sondeo.operators.config import RaceSettings
 from sondeo.operators.grid import poll_points
-from sondeo.operators.impute import impute_sample_size, impute_shares
+from sondeo.operators.impute import ZERO_FLOOR, impute_sample_size, impute_shares
 
 INPUT_COLUMNS = ["race", "poll_id", "t0", "t_days", "end_day", "duration", "sample_size",
                  "choice", "pct"]
@@ -92,19 +92,20 @@ def fieldwork_weights(inputs: DataFrame) -> DataFrame:
 def poll_evidence(inputs: DataFrame) -> DataFrame:
     """Sufficient statistics of the polls for the model.
 
-    Polls with any null or non-positive share, or no size, drop out (a
-    log share must exist). Shares are scaled to sum 1
+    Polls with any null share, or no size, drop out. A share below zero, as
+    some sheets hold, counts as ``ZERO_FLOOR`` like exact zeros do, because a
+    log share must exist. Shares are then scaled to sum 1
     per poll; polls with equal (end_day, duration, sample_size) are reduced to
     a count and the sum of log shares per choice, which is all the Dirichlet
     likelihood needs. Grouping is by poll, then by window, never by race.
     """
-    per_poll = (inputs.groupBy("race", "poll_id")
-                .agg(F.sum("pct").alias("_total"),
-                     ((F.count("pct") == F.count(F.lit(1))) & (F.min("pct") > 0))
-                     .alias("_complete"),
-                     F.max(F.col("sample_size").isNull()).alias("_no_size")))
-    usable = per_poll.filter(F.col("_complete") & ~F.col("_no_size") & (F.col("_total") > 0))
-    shares = (inputs.join(usable, ["race", "poll_id"])
+    lifted = inputs.withColumn("pct", F.when(F.col("pct") < 0, F.lit(ZERO_FLOOR)).otherwise(F.col("pct")))
+    usable = (lifted.groupBy("race", "poll_id")
+              .agg(F.sum("pct").alias("_total"),
+                   F.bool_and(F.col("pct").isNotNull() & F.col("sample_size").isNotNull())
+                   .alias("_complete"))
+              .filter("_complete"))
+    shares = (lifted.join(usable, ["race", "poll_id"])
               .withColumn("_share", F.col("pct") / F.col("_total")))
     return (shares.groupBy("race", "end_day", "duration", "sample_size", "choice")
             .agg(F.count(F.lit(1)).alias("polls"),

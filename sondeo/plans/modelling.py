@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sondeo.model import posterior as M
 from sondeo.operators import inputs as I
 from sondeo.operators.config import OTHER, UNDECIDED, RaceSettings
-from sondeo.plans.preparation import persisted_prepared_polls as prepared_polls
+from sondeo.plans.preparation import prepared_polls
 from sondeo.plans.preparation import settings as load_settings
 
 # Report date used when a job is run without one.

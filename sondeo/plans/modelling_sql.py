@@ -50,11 +50,14 @@ SELECT race, poll_id, CAST(day AS INTEGER) AS day, 1.0 / duration AS weight
 FROM (SELECT DISTINCT race, poll_id, end_day, duration FROM inputs),
      LATERAL (SELECT unnest(range(end_day - duration + 1, end_day + 1)) AS day)"""
 
-POLL_EVIDENCE_SQL = chain_until(PREPARED_CTE) + "," + INPUTS_CTE + """,
+EVIDENCE_CTE = """
+lifted AS (SELECT * REPLACE (CASE WHEN pct < 0 THEN 0.1 ELSE pct END AS pct) FROM inputs),
 complete AS (
-  SELECT race, poll_id, sum(pct) AS total FROM inputs GROUP BY race, poll_id
-  HAVING count(pct) = count(*) AND min(pct) > 0 AND bool_and(sample_size IS NOT NULL) AND sum(pct) > 0)
+  SELECT race, poll_id, sum(pct) AS total FROM lifted GROUP BY race, poll_id
+  HAVING count(pct) = count(*) AND count(sample_size) = count(*))"""
+
+POLL_EVIDENCE_SQL = chain_until(PREPARED_CTE) + "," + INPUTS_CTE + "," + EVIDENCE_CTE + """
 SELECT i.race, i.end_day, i.duration, i.sample_size, i.choice, count(*) AS polls,
   sum(ln(i.pct / c.total)) AS sum_log_share
-FROM inputs i JOIN complete c ON c.race = i.race AND c.poll_id = i.poll_id
+FROM lifted i JOIN complete c ON c.race = i.race AND c.poll_id = i.poll_id
 GROUP BY i.race, i.end_day, i.duration, i.sample_size, i.choice"""

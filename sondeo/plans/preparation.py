@@ -10,22 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sondeo.operators import prepare as P
 from sondeo.operators.config import RaceSettings
+from sondeo.plans.derived import derived_table, input_state
 from sondeo.sources.sheet import ingest_poll_sheet
-from sondeo.session import materialize
 from sondeo.sources.tables import read_table
 
+# What prepared polls depend on.
+POLL_INPUTS = ("poll_sheet", "race_config", "race_rules", "race_exclusions", "party_colors")
+
 
 def typed_polls(spark: SparkSession, base: str) -> DataFrame:
-    """The typed poll table: every sheet row typed and cleaned, nothing dropped."""
-    return ingest_poll_sheet(read_table(spark, base, "poll_sheet"))
+    """The typed poll table: every sheet row typed and cleaned, nothing dropped. Written once for all jobs."""
+    return derived_table(spark, base, ("poll_sheet",), "typed-polls",
+                         lambda: ingest_poll_sheet(read_table(spark, base, "poll_sheet")))
 
 
 _SETTINGS: dict = {}
 
 
 def settings(spark: SparkSession, base: str) -> RaceSettings:
-    """The race settings of a store, read and size-checked once per application."""
-    key = (spark.sparkContext.applicationId, base)
+    """The race settings of a store, read and size-checked once while their files stay the same."""
+    key = (spark.sparkContext.applicationId, base, input_state(spark, base, POLL_INPUTS[1:]))
     if key not in _SETTINGS:
         _SETTINGS[key] = RaceSettings.load(spark, base)
     return _SETTINGS[key]
@@ -106,17 +110,16 @@ def collapsed_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prepared_polls(spark: SparkSession, base: str) -> DataFrame:
-    """Prepared polls: one clean row per race, poll and choice, dates repaired."""
-    return P.prepare_race_polls(typed_polls(spark, base), settings(spark, base))
-
+    """Prepared polls: one clean row per race, poll and choice, dates repaired.
 
-def persisted_prepared_polls(spark: SparkSession, base: str) -> DataFrame:
-    """Prepared polls computed once and checkpointed for the model and report stages."""
-    return materialize(prepared_polls(spark, base))
+    Written once for the model and report jobs.
+    """
+    return derived_table(spark, base, POLL_INPUTS, "prepared-polls",
+                         lambda: P.prepare_race_polls(typed_polls(spark, base), settings(spark, base)))
 
 
 def choice_headers(spark: SparkSession, base: str) -> DataFrame:
     """Clean, unique column headers for every race's choice labels."""
     from sondeo.sources.headers import choice_headers as headers
 
-    return headers(persisted_prepared_polls(spark, base))
+    return headers(prepared_polls(spark, base))

@@ -120,7 +120,6 @@ def ingest_poll_sheet(raw: DataFrame) -> DataFrame:
     return type_poll_rows(align_headers(raw))
 
 
-def write_typed_polls(typed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the typed poll table, partitioned by race so later jobs prune races."""
-    (typed.repartition("race", "source_id")
-     .write.mode(mode).partitionBy("race").parquet(path))
+def write_typed_polls(typed: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the typed poll table as it comes: every later job reads all races, so nothing is moved for them."""
+    typed.write.mode(mode).parquet(path)
