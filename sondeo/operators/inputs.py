@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondeo.operators.config import RaceSettings
@@ -79,6 +79,11 @@ def model_inputs(prepared: DataFrame, settings: RaceSettings, as_of: dt.date,
     return shares.join(per_poll, ["race", "poll_id"]).select(*INPUT_COLUMNS)
 
 
+def calendar(inputs: DataFrame) -> DataFrame:
+    """Per race: t0, the number of modelled days and the day on which its last poll ends."""
+    return inputs.groupBy("race", "t0", "t_days").agg(F.max("end_day").alias("last_day"))
+
+
 def fieldwork_weights(inputs: DataFrame) -> DataFrame:
     """One row per poll and covered day, weight 1 / duration (a poll's weights sum to 1)."""
     polls = inputs.select("race", "poll_id", "end_day", "duration").distinct()
@@ -89,24 +94,28 @@ def fieldwork_weights(inputs: DataFrame) -> DataFrame:
         (F.lit(1.0) / F.col("duration")).alias("weight"))
 
 
+def lifted_share() -> Column:
+    """A poll's share; one below zero, as some sheets hold, counts as ``ZERO_FLOOR`` like exact zeros do."""
+    return F.when(F.col("pct") < 0, F.lit(ZERO_FLOOR)).otherwise(F.col("pct"))
+
+
+def complete_polls(inputs: DataFrame) -> DataFrame:
+    """``race, poll_id, total`` of the polls that the model uses: all shares and the sample size are known."""
+    known = F.bool_and(F.col("pct").isNotNull() & F.col("sample_size").isNotNull())
+    return (inputs.groupBy("race", "poll_id").agg(known.alias("_known"), F.sum(lifted_share()).alias("total"))
+            .filter("_known").drop("_known"))
+
+
 def poll_evidence(inputs: DataFrame) -> DataFrame:
     """Sufficient statistics of the polls for the model.
 
-    Polls with any null share, or no size, drop out. A share below zero, as
-    some sheets hold, counts as ``ZERO_FLOOR`` like exact zeros do, because a
-    log share must exist. Shares are then scaled to sum 1
+    Polls with any null share, or no size, drop out. Shares are lifted above
+    zero, because a log share must exist, and scaled to sum 1
     per poll; polls with equal (end_day, duration, sample_size) are reduced to
     a count and the sum of log shares per choice, which is all the Dirichlet
     likelihood needs. Grouping is by poll, then by window, never by race.
     """
-    lifted = inputs.withColumn("pct", F.when(F.col("pct") < 0, F.lit(ZERO_FLOOR)).otherwise(F.col("pct")))
-    usable = (lifted.groupBy("race", "poll_id")
-              .agg(F.sum("pct").alias("_total"),
-                   F.bool_and(F.col("pct").isNotNull() & F.col("sample_size").isNotNull())
-                   .alias("_complete"))
-              .filter("_complete"))
-    shares = (lifted.join(usable, ["race", "poll_id"])
-              .withColumn("_share", F.col("pct") / F.col("_total")))
+    shares = inputs.join(complete_polls(inputs), ["race", "poll_id"])
     return (shares.groupBy("race", "end_day", "duration", "sample_size", "choice")
             .agg(F.count(F.lit(1)).alias("polls"),
-                 F.sum(F.log(F.col("_share"))).alias("sum_log_share")))
+                 F.sum(F.log(lifted_share() / F.col("total"))).alias("sum_log_share")))

@@ -17,7 +17,7 @@ and the sums, all keyed by poll, which spreads a hot race over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeo.operators.config import OTHER, PARTY_QUESTION, UNDECIDED, RaceSettings
@@ -52,22 +52,29 @@ def select_question(df: DataFrame, settings: RaceSettings) -> DataFrame:
     the candidate column. Races without configuration drop out.
     """
     cfg = settings.bc(settings.race_config.select("race", F.col("question").alias("_question")))
+    return with_choice(df.join(cfg, "race").filter(F.col("question") == F.col("_question"))).select(*SELECTED_COLUMNS)
+
+
+def with_choice(df: DataFrame) -> DataFrame:
+    """Add the choice label and result that a row's question reads."""
     party = F.col("question") == F.lit(PARTY_QUESTION)
-    return (df.join(cfg, "race")
-            .filter(F.col("question") == F.col("_question"))
-            .withColumn("choice", F.when(party, F.col("party")).otherwise(F.col("candidate")))
-            .withColumn("pct", F.when(party, F.col("party_pct")).otherwise(F.col("candidate_pct")))
-            .select(*SELECTED_COLUMNS))
+    return (df.withColumn("choice", F.when(party, F.col("party")).otherwise(F.col("candidate")))
+            .withColumn("pct", F.when(party, F.col("party_pct")).otherwise(F.col("candidate_pct"))))
 
 
 def since_cutoff(df: DataFrame, settings: RaceSettings) -> DataFrame:
     """Keep rows whose fieldwork starts on/after (or after) the race's cut-off date."""
     cfg = settings.bc(settings.race_config.select("race", "start_cutoff", "cutoff_inclusive"))
+    return df.join(cfg, "race").filter(after_cutoff()).select(*df.columns)
+
+
+def after_cutoff() -> Column:
+    """Whether fieldwork starts late enough for the race's cut-off columns."""
     cut = F.col("start_cutoff")
     keep = (cut.isNull()
             | (F.col("cutoff_inclusive") & (F.col("start_date") >= cut))
             | (~F.col("cutoff_inclusive") & (F.col("start_date") > cut)))
-    return df.join(cfg, "race").filter(F.coalesce(keep, F.lit(False))).select(*df.columns)
+    return F.coalesce(keep, F.lit(False))
 
 
 def exclude_blocked(df: DataFrame, settings: RaceSettings) -> DataFrame:
@@ -255,16 +262,23 @@ def numbered_polls(typed: DataFrame, settings: RaceSettings) -> DataFrame:
 
 def labelled_polls(typed: DataFrame, settings: RaceSettings) -> DataFrame:
     """Numbered rows after blocked poll numbers, aliases and coalitions."""
-    df = drop_blocked_poll_ids(numbered_polls(typed, settings), settings)
-    df = canonicalize_labels(df, settings)
+    return unified_labels(numbered_polls(typed, settings), settings)
+
+
+def unified_labels(numbered: DataFrame, settings: RaceSettings) -> DataFrame:
+    """Numbered rows without blocked polls, with aliases and coalitions applied."""
+    df = canonicalize_labels(drop_blocked_poll_ids(numbered, settings), settings)
     return merge_coalitions(df, settings)
 
 
 def prepare_race_polls(typed: DataFrame, settings: RaceSettings) -> DataFrame:
     """One clean row per race, poll and choice, following each race's settings."""
-    df = labelled_polls(typed, settings)
-    df = require_choices(df, settings)
-    df = bucket_choices(df, settings)
+    return finished_polls(require_choices(labelled_polls(typed, settings), settings), settings)
+
+
+def finished_polls(complete: DataFrame, settings: RaceSettings) -> DataFrame:
+    """Prepared polls from the rows of polls that list every required contender."""
+    df = bucket_choices(complete, settings)
     df = attach_colors(df, settings)
     df = collapse_choices(df)
     return repair_fieldwork(df)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sondeo.operators import audit as A
 from sondeo.operators import grid as G
 from sondeo.operators import impute as IM
 from sondeo.operators import prepare as P
@@ -14,6 +15,11 @@ from sondeo.plans.modelling import DEFAULT_AS_OF
 from sondeo.plans.preparation import prepared_polls, settings, typed_polls
 
 
+def poll_audit(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The step at which each sheet row is lost on its way to the share model, or that it is used."""
+    return A.poll_audit(typed_polls(spark, base), settings(spark, base), as_of)
+
+
 def poll_points(spark: SparkSession, base: str) -> DataFrame:
     """Dense poll x choice grid dated at fieldwork end."""
     return G.poll_points(prepared_polls(spark, base), settings(spark, base))

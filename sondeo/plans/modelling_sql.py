@@ -61,3 +61,25 @@ SELECT i.race, i.end_day, i.duration, i.sample_size, i.choice, count(*) AS polls
   sum(ln(i.pct / c.total)) AS sum_log_share
 FROM lifted i JOIN complete c ON c.race = i.race AND c.poll_id = i.poll_id
 GROUP BY i.race, i.end_day, i.duration, i.sample_size, i.choice"""
+
+# Rows left after each step; what a step loses is the difference to the step before.
+POLL_AUDIT_SQL = chain_until(PREPARED_CTE) + "," + INPUTS_CTE + "," + EVIDENCE_CTE + """,
+dated AS (SELECT * FROM complete_polls WHERE end_date >= start_date),
+known AS (SELECT * FROM dated WHERE end_date <= DATE '2024-05-15'),
+modelled AS (SELECT k.* FROM known k JOIN complete USING (race, poll_id)),
+steps AS (
+  SELECT race, source_id, 1 AS step FROM typed
+  UNION ALL SELECT race, source_id, 2 FROM nonblank
+  UNION ALL SELECT race, source_id, 3 FROM selected
+  UNION ALL SELECT race, source_id, 4 FROM since
+  UNION ALL SELECT race, source_id, 5 FROM kept
+  UNION ALL SELECT race, source_id, 6 FROM complete_polls
+  UNION ALL SELECT race, source_id, 7 FROM dated
+  UNION ALL SELECT race, source_id, 8 FROM known
+  UNION ALL SELECT race, source_id, 9 FROM modelled),
+counts AS (
+  SELECT race, source_id, fate, sum(CASE WHEN step = n THEN 1 WHEN step = n + 1 THEN -1 ELSE 0 END) AS "rows"
+  FROM steps, (VALUES (1, 'blank'), (2, 'question'), (3, 'cutoff'), (4, 'blocked'), (5, 'contender'),
+                      (6, 'dates'), (7, 'later'), (8, 'incomplete'), (9, 'used')) f(n, fate)
+  GROUP BY race, source_id, fate)
+SELECT * FROM counts WHERE "rows" > 0"""

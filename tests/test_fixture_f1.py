@@ -60,7 +60,7 @@ def test_poll_table_margins(spark, prepared):
 def test_posterior_matches_a_long_sampler_run(spark, prepared):
     s = F1.settings(spark)
     inputs = I.model_inputs(prepared, s, F1.HORIZON)
-    fit = M.fit_shares(I.poll_evidence(inputs), inputs.select("race", "t0", "t_days").distinct())
+    fit = M.fit_shares(I.poll_evidence(inputs), I.calendar(inputs))
     summary = {(r.day, r.choice): r for r in M.posterior_summary(fit).collect()}
     means = {1: (.290, .279, .201, .230), 4: (.402, .353, .081, .164),
              12: (.436, .391, .043, .131)}
@@ -80,7 +80,7 @@ def test_posterior_matches_a_long_sampler_run(spark, prepared):
 def test_forecast_is_flat_and_widens_after_the_last_poll(spark, prepared):
     s = F1.settings(spark)
     inputs = I.model_inputs(prepared, s, F1.HORIZON, horizon=dt.date(2024, 4, 30))
-    fit = M.fit_shares(I.poll_evidence(inputs), inputs.select("race", "t0", "t_days").distinct())
+    fit = M.fit_shares(I.poll_evidence(inputs), I.calendar(inputs))
     pdf = M.posterior_summary(fit).toPandas()
     a = pdf[pdf.choice == "A"].sort_values("day")
     after = a[a.day >= 9]
@@ -95,7 +95,7 @@ def test_forecast_is_flat_and_widens_after_the_last_poll(spark, prepared):
 def test_draws_do_not_depend_on_partitioning(spark, prepared):
     s = F1.settings(spark)
     inputs = I.model_inputs(prepared, s, F1.HORIZON)
-    fit = M.fit_shares(I.poll_evidence(inputs), inputs.select("race", "t0", "t_days").distinct())
+    fit = M.fit_shares(I.poll_evidence(inputs), I.calendar(inputs))
     one = M.posterior_draws(fit.coalesce(1), seed=3)
     many = M.posterior_draws(fit.repartition(5), seed=3)
     assert one.count() == 1000 * 12 * 4
