@@ -75,8 +75,9 @@ def _pair_counts(odds, ahead, behind, inner: np.ndarray, steps: np.ndarray) -> n
     """Expected number of each label pair, 00, 01, 10 and 11."""
     p00, p01, p10, p11 = np.exp(steps)
     before, here = ahead[inner - 1], odds[inner] * behind[inner]
-    weights = np.stack([np.full(len(inner), p00), p01 * here, p10 * before, p11 * before * here])
-    return (weights / weights.sum(axis=0)).sum(axis=1)
+    # sums of one pair at a time: there may be a million positions
+    share = 1 / (p00 + p01 * here + before * (p10 + p11 * here))
+    return np.array([p00 * share.sum(), p01 * (here @ share), p10 * (before @ share), p11 * np.einsum("i,i,i", before, here, share)])
 
 
 class Tagger:
@@ -89,18 +90,23 @@ class Tagger:
         return float(self.weights[feature_slots(word)].sum())
 
 
-def fit(sequences: list[list[str]], labels: list[np.ndarray], rounds: int = 40, rate: float = 0.4,
-        penalty: float = 0.02) -> Tagger:
-    """Maximise the penalised conditional likelihood of the labels.
+def silent_tagger() -> Tagger:
+    """A tagger that finds nothing, for want of anything to learn from."""
+    weights = np.zeros(FEATURE_SPACE + 1, np.float32)
+    weights[feature_slots("")[0]] = -LARGEST_LOGIT
+    return Tagger(weights, np.zeros(4))
 
-    Adaptive gradient steps over all sequences; the expected counts come from
-    the forward and backward passes.
+
+def fit(vocabulary: list[str], tokens: np.ndarray, truth: np.ndarray, sizes: np.ndarray, rounds: int = 40,
+        rate: float = 0.4, penalty: float = 0.02) -> Tagger:
+    """Maximise the penalised conditional likelihood of the labels ``truth``.
+
+    ``tokens`` are places in the vocabulary, sequence after sequence of the given sizes. Adaptive
+    gradient steps over all sequences; the expected counts come from the forward and backward passes.
     """
-    vocabulary = {word: i for i, word in enumerate(dict.fromkeys(word for words in sequences for word in words))}
+    if not len(tokens):
+        return silent_tagger()
     slots = np.array([feature_slots(word) for word in vocabulary], np.int32).reshape(-1, SLOTS)
-    tokens = np.fromiter((vocabulary[word] for words in sequences for word in words), np.int32)
-    truth = np.concatenate(labels).astype(float) if labels else np.empty(0)
-    sizes = np.array([len(words) for words in sequences], np.int64)
     starts = np.cumsum(sizes) - sizes
     inner = np.ones(len(tokens), bool)
     inner[starts[sizes > 0]] = False  # positions that have a label before them
@@ -115,13 +121,13 @@ def fit(sequences: list[list[str]], labels: list[np.ndarray], rounds: int = 40,
 
     weights, steps = np.zeros(FEATURE_SPACE + 1), np.zeros(4)
     moved, moved_steps = np.full_like(weights, 1e-6), np.full(4, 1e-6)
-    before, here = truth[inner - 1], truth[inner]
-    seen_pairs = np.array([((1 - before) * (1 - here)).sum(), ((1 - before) * here).sum(),
-                           (before * (1 - here)).sum(), (before * here).sum()])
+    seen_pairs = np.bincount((2 * truth[inner - 1] + truth[inner]).astype(np.int8), minlength=4)
     for _ in range(rounds):
         evidence = weights[slots].sum(axis=1)[tokens]
         odds, ahead, behind = passes(evidence, starts, sizes, steps)
         chance = ahead * behind / (1 + ahead * behind)
+        expected = _pair_counts(odds, ahead, behind, inner, steps)
+        del evidence, odds, ahead, behind
         by_word = np.bincount(tokens, truth - chance, minlength=len(vocabulary))
         slope = np.bincount(slots.ravel(), np.repeat(by_word, slots.shape[1]), minlength=FEATURE_SPACE + 1)
         slope[FEATURE_SPACE] = 0.0
@@ -129,7 +135,6 @@ def fit(sequences: list[list[str]], labels: list[np.ndarray], rounds: int = 40,
         moved += slope * slope
         weights += rate * slope / np.sqrt(moved)
         weights[silent] = np.minimum(weights[silent], 0.0)
-        expected = _pair_counts(odds, ahead, behind, inner, steps)
         slope = seen_pairs - expected - penalty * steps
         moved_steps += slope * slope
         steps += 0.1 * rate * slope / np.sqrt(moved_steps)

@@ -13,9 +13,7 @@ A null or empty text scores 0 and has no spans.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from itertools import chain
-from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +36,8 @@ LEAST_DOCUMENTS = 3
 LEAST_PURITY = 0.7
 CLEAN_PER_STEM = 0.01
 TOXIC_FROM = 0.5
+# Words that the tagger learns from at a stretch.
+STRETCH = 200
 REMEMBERED_WORDS = 400_000
 
 
@@ -60,46 +60,68 @@ def words_of(text: str | None) -> list[str]:
     return crf.WORD.findall((text or "").lower())
 
 
-def toxic_marks(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
-    """Features of words that mark toxic documents."""
-    contexts, documents, elsewhere = defaultdict(set), defaultdict(set), defaultdict(int)
-    forms = defaultdict(set)
-    for i, words in enumerate(toxic):
-        for before, word, after in zip(["", *words], words, [*words[1:], ""]):
-            for name in crf.features(word)[1:]:
-                contexts[name].add((before, after))
-                documents[name].add(i)
-                forms[name].add(word)
-    for words in clean:
-        for name in {name for word in set(words) for name in crf.features(word)[1:]}:
-            elsewhere[name] += 1
+def _distinct_per(features: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
+    """How many different ``others`` each of ``count`` features is seen with."""
+    span = int(others.max(initial=0)) + 1
+    pairs = np.unique(features.astype(np.int64) * span + others)
+    return np.bincount(pairs // span, minlength=count)
+
+
+def toxic_marks(vocabulary: list[str], toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.ndarray:
+    """Which words of the vocabulary mark toxic documents, given as places in it."""
+    names: dict[str, int] = {}
+    own = np.full((len(vocabulary), crf.SLOTS - 1), -1)
+    for place, word in enumerate(vocabulary):
+        for slot, name in enumerate(crf.features(word)[1:]):
+            own[place, slot] = names.setdefault(name, len(names))
+
+    def seen(values: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Different values that the words of each feature come with."""
+        features = own[words]
+        known = features >= 0
+        return _distinct_per(features[known], np.broadcast_to(values[:, None], features.shape)[known], len(names))
+
+    def joined(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return (np.concatenate([np.empty(0, np.int64), *documents]).astype(np.int64),
+                np.repeat(np.arange(len(documents)), [len(words) for words in documents]).astype(np.int64))
+
+    words, documents = joined(toxic)
+    edge, size = np.flatnonzero(np.diff(documents)) + 1, len(vocabulary) + 1
+    before, after = np.append(size - 1, words)[:len(words)], np.append(words[1:], size - 1)[:len(words)]
+    before[edge] = after[edge - 1] = size - 1
+    neighbours = np.unique(before * size + after, return_inverse=True)[1] if len(words) else words
+    inside, contexts, forms = seen(documents, words), seen(neighbours, words), seen(words, words)
+    elsewhere = np.zeros(len(names), np.int64)
+    for first in range(0, len(clean), 100):  # documents are counted once each, so parts add up
+        elsewhere += seen(*joined(clean[first:first + 100])[::-1])
     share = (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
-    marks = set()
-    for name, inside in documents.items():
-        support = min(len(contexts[name]), 2 * len(inside))
-        purity = len(inside) / (len(inside) + elsewhere[name] + 1 - share)
-        if name.endswith("*"):
-            pure = elsewhere[name] <= CLEAN_PER_STEM * len(inside) and len(forms[name]) >= crf.LEAST_FORMS
-        else:
-            pure = purity >= LEAST_PURITY
-        if (pure and len(inside) >= LEAST_DOCUMENTS
-                and support * log(purity / share) >= LEAST_SURPRISE):
-            marks.add(name)
-    return marks
+    support = np.minimum(contexts, 2 * inside)
+    purity = inside / (inside + elsewhere + 1 - share)
+    beginning = np.array([name.endswith("*") for name in names], bool)
+    pure = np.where(beginning, (elsewhere <= CLEAN_PER_STEM * inside) & (forms >= crf.LEAST_FORMS), purity >= LEAST_PURITY)
+    surprise = support * np.log(np.maximum(purity, 1e-9) / share)
+    marks = pure & (inside >= LEAST_DOCUMENTS) & (surprise >= LEAST_SURPRISE)
+    return np.append(marks, False)[own].any(axis=1)
 
 
 def learn(sample: list) -> crf.Tagger:
-    """Fit the tagger on rows ``(doc_id, toxic, text)``."""
-    toxic = [words_of(text) for _, label, text in sample if label == 1]
-    clean = [words_of(text) for _, label, text in sample if label != 1]
-    marks = toxic_marks(toxic, clean)
-    sequences, labels = [], []
-    for words in toxic + clean:
-        # stretches of bounded length keep the passes short
-        for at in range(0, len(words), 200):
-            sequences.append(part := words[at:at + 200])
-            labels.append(np.array([not marks.isdisjoint(crf.features(word)[1:]) for word in part], bool))
-    return crf.fit(sequences, labels)
+    """Fit the tagger on rows ``(doc_id, toxic, text)``, which are used up: words become numbers at once.
+
+    Without any words to learn from, the tagger finds nothing toxic.
+    """
+    numbers: dict[str, int] = {}
+    toxic, clean = [], []
+    while sample:
+        _, label, text = sample.pop()
+        words = np.array([numbers.setdefault(word, len(numbers)) for word in words_of(text)], np.int32)
+        (toxic if label == 1 else clean).append(words)
+    vocabulary = list(numbers)
+    marked = toxic_marks(vocabulary, toxic, clean)
+    documents = toxic + clean
+    tokens = np.concatenate([np.empty(0, np.int32), *documents])
+    # stretches of bounded length keep the passes short
+    sizes = np.array([min(STRETCH, len(words) - at) for words in documents for at in range(0, len(words), STRETCH)], np.int64)
+    return crf.fit(vocabulary, tokens, marked[tokens].astype(float), sizes)
 
 
 class _Evidence(dict):
@@ -174,18 +196,19 @@ def _evidence(model: crf.Tagger) -> _Evidence:
     return _REMEMBERED[0]
 
 
+def fitted(documents: DataFrame, labels: DataFrame):
+    """The column function of a tagger that has learnt from the labelled documents."""
+    return tagger(documents.sparkSession, learn(labelled_sample(documents, labels)))
+
+
 def score(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``toxicity`` (``score`` and ``spans``) to every document."""
-    spark = documents.sparkSession
-    model = learn(labelled_sample(documents, labels))
-    return documents.withColumn("toxicity", tagger(spark, model)(F.col("text")))
+    """Add ``toxicity`` (``score`` and ``spans``) to every document; a column of that name is replaced."""
+    return documents.withColumn("toxicity", fitted(documents, labels)(F.col("text")))
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose score stays below the threshold, as they are."""
-    scored = score(documents, labels)
-    clean = scored.where(F.col("toxicity.score") < TOXIC_FROM)
-    return clean.select(*[F.col(f"`{name}`") for name in documents.columns])
+    return documents.where(fitted(documents, labels)(F.col("text"))["score"] < TOXIC_FROM)
 
 
 def document_toxicity(spark: SparkSession, store: str) -> DataFrame:
