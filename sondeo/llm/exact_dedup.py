@@ -15,21 +15,22 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondeo.session import ROW_KEY, materialize, remove_at_exit, scratch_path, with_row_keys
+from sondeo.llm.rows import ROW_KEY, keyed, without
+from sondeo.session import materialize, remove_at_exit, scratch_path
 from sondeo.sources.tables import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
-def fingerprints(documents: DataFrame) -> DataFrame:
+def fingerprints(documents: DataFrame, row: Column) -> DataFrame:
     """Row key, ``doc_id``, digest of the normalised text and the original's code points."""
-    row = F.col(ROW_KEY) if ROW_KEY in documents.columns else F.monotonically_increasing_id().alias(ROW_KEY)
     text = F.coalesce("text", F.lit(""))
     return documents.select(
-        row, "doc_id",
+        row.alias(ROW_KEY), "doc_id",
         F.sha2(F.regexp_replace(text, WHITE_SPACE, "").cast("binary"), 256).alias("text_sha256"),
         F.length(text).cast("long").alias("code_points"),
     )
@@ -38,10 +39,15 @@ def fingerprints(documents: DataFrame) -> DataFrame:
 def open_index(spark: SparkSession, path: str, buckets: int | None = None) -> str:
     """Declare the index kept in folder ``path`` and return its table name.
 
-    The folder outlives the session; declare it again with the same number of
-    buckets (by default the session's shuffle partitions).
+    The folder outlives the session. Its number of buckets (at first the session's
+    shuffle partitions, if not given) is noted beside it and holds from then on.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    note = _bucket_note(path)
+    try:
+        buckets = spark.read.schema("buckets int").parquet(note).first().buckets
+    except AnalysisException:  # a new index
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(note)
     name = f"text_index_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {name} (text_sha256 STRING, keep_id BIGINT, seen BIGINT)
@@ -50,6 +56,10 @@ def open_index(spark: SparkSession, path: str, buckets: int | None = None) -> st
     return name
 
 
+def _bucket_note(path: str) -> str:
+    return path.rstrip("/") + ".buckets"
+
+
 def deduplicate(documents: DataFrame, index: str) -> DataFrame:
     """Decide which documents of a batch stay and add their texts to the index.
 
@@ -57,13 +67,13 @@ def deduplicate(documents: DataFrame, index: str) -> DataFrame:
     group_size, kept, text_sha256``. ``group_size`` counts the equal texts of
     this batch.
     """
-    return _decisions(documents, index).drop(ROW_KEY)
+    return _decisions(fingerprints(documents, F.monotonically_increasing_id()), index).drop(ROW_KEY)
 
 
-def _decisions(documents: DataFrame, index: str) -> DataFrame:
-    """The rows of ``deduplicate`` with their row keys."""
-    spark = documents.sparkSession
-    prints = materialize(fingerprints(documents), "text-digests")
+def _decisions(prints: DataFrame, index: str) -> DataFrame:
+    """The rows of ``deduplicate`` with their row keys, from the documents' ``fingerprints``."""
+    spark = prints.sparkSession
+    prints = materialize(prints, "text-digests")
     # partial sums before the shuffle: a text copied millions of times sends a row per task
     groups = materialize(prints.groupBy("text_sha256").agg(
         F.min(F.struct(-F.col("code_points"), F.isnull("doc_id"), "doc_id", ROW_KEY)).alias("best"),
@@ -90,15 +100,16 @@ def _decisions(documents: DataFrame, index: str) -> DataFrame:
 
 def without_copies(documents: DataFrame, index: str) -> DataFrame:
     """The documents that stay, as they are: one row of each text, whatever its ``doc_id``."""
-    keyed = with_row_keys(documents)
-    dropped = _decisions(keyed, index).where("NOT kept").select(ROW_KEY)
-    return keyed.join(dropped, ROW_KEY, "left_anti").select(*documents.columns)
+    rows = keyed(documents)
+    prints = fingerprints(rows.select(ROW_KEY, "row.doc_id", "row.text"), F.col(ROW_KEY))
+    return without(rows, _decisions(prints, index).where("NOT kept"))
 
 
 def new_index(spark: SparkSession) -> str:
     """An empty index for this run alone, removed when the run ends."""
     path = scratch_path(spark, f"text-index-{uuid.uuid4().hex}")
     remove_at_exit(spark, path)
+    remove_at_exit(spark, _bucket_note(path))
     return open_index(spark, path)
 
 

@@ -19,7 +19,8 @@ from random import Random
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sondeo.session import ROW_KEY, materialize, with_row_keys
+from sondeo.llm.rows import ROW_KEY, keyed
+from sondeo.session import materialize
 from sondeo.sources.tables import read_table
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
@@ -98,12 +99,10 @@ def mix(documents: DataFrame, seed: int = 7) -> DataFrame:
     Keeps the columns of ``documents``. Each row counts for itself, also if its
     ``doc_id`` is null or repeated.
     """
-    keyed = with_row_keys(documents)
-    sized = keyed.select(F.struct("doc_id", ROW_KEY).alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+    rows = keyed(documents)
+    sized = rows.select(F.struct("row.doc_id", ROW_KEY).alias("doc_id"), "row.source", word_count(F.col("row.text")).alias("size"))
     copies = copies_per_document(sized, seed).where("copies > 0").select(F.col("doc_id")[ROW_KEY].alias(ROW_KEY), "copies")
-    taken = keyed.join(copies, ROW_KEY)
-    repeated = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*[keyed[name] for name in documents.columns])
+    return rows.join(copies, ROW_KEY).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, store: str) -> DataFrame:
