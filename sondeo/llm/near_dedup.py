@@ -38,7 +38,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondeo.session import ROW_KEY, materialize, ship_package, with_row_keys
+from sondeo.llm.rows import ROW_KEY, keyed, without
+from sondeo.session import materialize, ship_package
 from sondeo.sources.tables import read_table
 
 WORD = re.compile(r"[^\W_]+")
@@ -341,6 +342,8 @@ def classes(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").alias("id"), "text")
     live = materialize(_shared_buckets(members.withColumn("root", F.col("id"))).drop("root").join(
         copies.select("first.id", "first.length", "first.minima"), "id"), "candidates")
+    # all texts move once at most; what follows moves only those that share a bucket
+    texts = materialize(texts.join(live.select("id").distinct(), "id", "left_semi"), "candidate-texts")
 
     # the same choice in every band, so a group that shares many buckets has few centres
     centres = materialize(live.groupBy("band", "key").agg(
@@ -377,12 +380,11 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
 
 def without_near_copies(documents: DataFrame) -> DataFrame:
     """One document of each class, the one with the smallest ``doc_id``, null last, as it is."""
-    keyed = with_row_keys(documents)
-    found = classes(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")).withColumnRenamed("doc_id", ROW_KEY)
-    found = materialize(found.join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY), "row-classes")
+    rows = keyed(documents)
+    found = classes(rows.select(F.col(ROW_KEY).alias("doc_id"), "row.text")).withColumnRenamed("doc_id", ROW_KEY)
+    found = materialize(found.join(rows.select(ROW_KEY, "row.doc_id"), ROW_KEY), "row-classes")
     first = found.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW_KEY))[ROW_KEY].alias(ROW_KEY))
-    dropped = found.select(ROW_KEY).join(first, ROW_KEY, "left_anti")
-    return keyed.join(dropped, ROW_KEY, "left_anti").select(*documents.columns)
+    return without(rows, found.select(ROW_KEY).join(first, ROW_KEY, "left_anti"))
 
 
 def document_classes(spark: SparkSession, store: str) -> DataFrame:
