@@ -38,19 +38,31 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # Pieces whose ids a Python worker remembers; all are forgotten once it is full.
 REMEMBERED_PIECES = 300_000
+# Pairs of tokens whose compatibility it remembers.
+REMEMBERED_PAIRS = 1 << 17
 # Longer pieces hardly ever come back.
 LONGEST_REMEMBERED = 48
 # Texts beyond this many characters are split lazily to bound memory.
 LAZY_SPLIT_CHARS = 1_000_000
 
 
-class BytePairCodec:
+class TokenTable:
+    """Bytes of every token of a rank file, all that decoding takes."""
+
+    def __init__(self, rank_file: bytes):
+        lines = (line.split() for line in rank_file.splitlines() if line)
+        self.tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
+
+    def decode(self, ids) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
+
+
+class BytePairCodec(TokenTable):
     """Encoder and decoder for one rank file; also a map from piece to ids."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
-        lines = (line.split() for line in rank_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        super().__init__(rank_file)
+        self.ranks = {token: rank for rank, token in self.tokens.items()}
         self.sizes = {rank: len(token) for token, rank in self.ranks.items()}
         self.shorter = {rank: self._longest_prefix(token) for token, rank in self.ranks.items()}
         self.split = regex.compile(pattern)
@@ -58,7 +70,8 @@ class BytePairCodec:
         for token, rank in self.ranks.items():
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
-        self.may_follow = lru_cache(maxsize=1 << 19)(self._may_follow)
+        self.longest = max(map(len, self.ranks))
+        self.may_follow = lru_cache(maxsize=REMEMBERED_PAIRS)(self._may_follow)
         self.pieces = _Remembered(self.encode_piece)
 
     def _longest_prefix(self, token: bytes) -> int:
@@ -88,7 +101,9 @@ class BytePairCodec:
         sizes, shorter, may_follow = self.sizes, self.shorter, self.may_follow
         path: list[int] = []
         hopeless = bytearray(len(data) + 1)
-        at, token = 0, next(longest(letters))[1]
+        # only as much as the longest token can take: a search reads all that it is given
+        reach = self.longest
+        at, token = 0, next(longest(letters[:reach]))[1]
         while at < len(data):
             if token < 0:  # nothing fits here: give up the token before and try a shorter one
                 if not path:
@@ -100,7 +115,7 @@ class BytePairCodec:
                 path.append(token)
                 at += sizes[token]
                 if at < len(data):
-                    token = next(longest(letters, at))[1]
+                    token = next(longest(letters[at:at + reach]))[1]
                 continue
             token = shorter[token]
         return tuple(path)
@@ -114,9 +129,6 @@ class BytePairCodec:
             pieces = self.split.findall(text)
         return np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, pieces)), np.int32)
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 class _Remembered(dict):
     """Values by key, worked out on first use, with a bound on how many stay."""
@@ -134,11 +146,16 @@ class _Remembered(dict):
         return value
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _codec(rank_file: bytes) -> BytePairCodec:
     return BytePairCodec(rank_file)
 
 
+@lru_cache(maxsize=1)
+def _token_table(rank_file: bytes) -> TokenTable:
+    return TokenTable(rank_file)
+
+
 def encoder(spark: SparkSession, rank_path: str):
     """A column function from text to ``array<int>`` token ids."""
     ship_package(spark)
@@ -166,8 +183,8 @@ def decoder(spark: SparkSession, rank_path: str):
 
     @F.arrow_udf("binary")
     def token_bytes(rows: pa.Array) -> pa.Array:
-        codec = _codec(ranks.value)
-        return pa.array([codec.decode(row.values.to_numpy(zero_copy_only=False).tolist())
+        table = _token_table(ranks.value)
+        return pa.array([table.decode(row.values.to_numpy(zero_copy_only=False).tolist())
                          if row.is_valid else b"" for row in rows], pa.binary())
 
     return token_bytes
