@@ -115,19 +115,6 @@ def materialize(df, name: str = "table"):
     return spark.read.schema(df.schema).parquet(path)
 
 
-ROW_KEY = "_row_key"
-
-
-def with_row_keys(df, name: str = "rows"):
-    """Add ``_row_key``, a number per row that stays the same however often the table is read.
-
-    It tells rows apart whose own ids are null or repeated, which takes a written copy.
-    """
-    from pyspark.sql import functions as F
-
-    return materialize(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), name)
-
-
 _OWN_FOLDERS: list[tuple[SparkSession, str]] = []
 
 
