@@ -39,7 +39,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # Pieces whose ids a Python worker remembers; all are forgotten once it is full.
 REMEMBERED_PIECES = 300_000
 # Pairs of tokens whose compatibility it remembers.
-REMEMBERED_PAIRS = 1 << 17
+REMEMBERED_PAIRS = 1 << 19
 # Longer pieces hardly ever come back.
 LONGEST_REMEMBERED = 48
 # Texts beyond this many characters are split lazily to bound memory.
@@ -101,9 +101,9 @@ class BytePairCodec(TokenTable):
         sizes, shorter, may_follow = self.sizes, self.shorter, self.may_follow
         path: list[int] = []
         hopeless = bytearray(len(data) + 1)
-        # only as much as the longest token can take: a search reads all that it is given
-        reach = self.longest
-        at, token = 0, next(longest(letters[:reach]))[1]
+        # a search reads all that it is given, so a long piece is given in stretches of the longest token
+        reach = self.longest if len(letters) > self.longest else 0
+        at, token = 0, next(longest(letters[:reach or None]))[1]
         while at < len(data):
             if token < 0:  # nothing fits here: give up the token before and try a shorter one
                 if not path:
@@ -115,7 +115,7 @@ class BytePairCodec(TokenTable):
                 path.append(token)
                 at += sizes[token]
                 if at < len(data):
-                    token = next(longest(letters[at:at + reach]))[1]
+                    token = next(longest(letters[at:at + reach]) if reach else longest(letters, at))[1]
                 continue
             token = shorter[token]
         return tuple(path)
