@@ -10,13 +10,16 @@ lies within an ``article`` or ``main`` element, all of that element is taken.
 Menus, headers, footers, scripts and styles are left out beforehand. So are forms
 and what the words in class and id call a sidebar, notice, advert or the like,
 unless such an element holds the page's article or most of its text: a class such
-as ``no-sidebar`` may well stand on the wrapper of everything. Null and empty pages give an empty text. Nothing else is dropped or
+as ``no-sidebar`` may well stand on the wrapper of everything. Headings are never judged by
+name, nor is a section whose id merely repeats its own heading, such as ``related-work``,
+unless most of it is links. Null and empty pages give an empty text. Nothing else is dropped or
 shortened. Unclosed and misplaced tags are accepted as browsers accept them.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -57,18 +60,43 @@ LEAST_PART = 1 / 3
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 PARAGRAPH_CHARS = 80
 MOST_LINKED = 0.25
+# A section that is named after its heading is read unless links make up this part of it.
+MOSTLY_LINKS = 0.5
+
+
+def _name_words(text: str) -> frozenset:
+    """Lower-case words of a name or heading, without accents."""
+    plain = unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode()
+    return frozenset(part.lower() for part in NAME_PARTS.findall(plain) if not part.isdigit())
 
 
 class _Region:
     """What one element named like surroundings holds, without such elements inside it; or the rest of the page."""
 
-    __slots__ = ("outer", "replies", "within", "left_out", "points", "articles", "all_points", "all_articles")
+    __slots__ = ("outer", "replies", "within", "left_out", "points", "articles", "all_points", "all_articles",
+                 "topic", "kept_in", "heading", "chars", "linked")
 
-    def __init__(self, outer: "_Region | None" = None, replies: bool = False, within: int = 0):
+    def __init__(self, outer: "_Region | None" = None, replies: bool = False, within: int = 0,
+                 topic: frozenset = frozenset()):
         self.outer, self.replies, self.left_out = outer, replies, False
         self.within = within  # so many articles are around it
         self.points, self.articles = 0.0, 0
         self.all_points, self.all_articles = 0.0, 0  # with the regions inside
+        self.topic = topic  # words of the id, if that alone names surroundings
+        self.kept_in = self
+        self.heading: str | None = None  # empty if the text begins otherwise
+        self.chars = self.linked = 0
+
+    def read(self, text: str, tag: str, linked: int):
+        if self.heading is None:
+            self.heading = text if tag in HEADINGS else ""
+        if tag not in HEADINGS:
+            self.chars += len(text)
+            self.linked += linked
+
+    def is_named_after_heading(self) -> bool:
+        return bool(self.topic and self.heading and self.topic <= _name_words(self.heading)
+                    and not self.topic <= REPLIES and self.linked <= MOSTLY_LINKS * self.chars)
 
 
 class _Node:
@@ -109,9 +137,10 @@ class _Tree(HTMLParser):
             region.articles += 1
         elif not left_out and tag not in ("html", "body"):
             left_out = self.hidden(attrs)
-            named = self.surroundings(attrs)
+            named = self.surroundings(attrs) if tag not in HEADINGS else named
             if named or tag == "form":
-                region = _Region(region, not REPLIES.isdisjoint(named), self.articles_around())
+                region = _Region(region, not REPLIES.isdisjoint(named), self.articles_around(),
+                                 self.topic(attrs) if tag != "form" else frozenset())
                 self.regions.append(region)
         self.at = _Node(tag, self.at, left_out, region, len(self.blocks))
         self.nodes.append(self.at)
@@ -155,6 +184,13 @@ class _Tree(HTMLParser):
             part.lower() for name, value in attrs if name in ("class", "id", "role") and value
             for part in NAME_PARTS.findall(value))
 
+    @classmethod
+    def topic(cls, attrs) -> frozenset:
+        """The words of the id, if class and role don't name surroundings."""
+        if cls.surroundings([(name, value) for name, value in attrs if name != "id"]):
+            return frozenset()
+        return _name_words(next((value for name, value in attrs if name == "id" and value), ""))
+
     def make_room(self, tag: str):
         """End what cannot contain ``tag``: open paragraphs and the item before."""
         if self.at.tag == "p":
@@ -182,6 +218,19 @@ class _Tree(HTMLParser):
             self.run = []
         self.linked = 0
 
+    def join_topics(self):
+        """Sections named after their own heading belong to what is around them."""
+        for text, node, linked in self.blocks:
+            node.region.read(text, node.tag, linked)
+        for region in self.regions[1:]:
+            region.outer = region.outer.kept_in
+            if region.is_named_after_heading():
+                region.kept_in = region.outer
+                region.outer.articles += region.articles
+        for node in self.nodes:
+            node.region = node.region.kept_in
+        self.regions = [region for region in self.regions if region.kept_in is region]
+
     def judge_regions(self):
         """Leave out the surroundings, but nothing that holds the article."""
         for text, node, linked in self.blocks:
@@ -222,6 +271,7 @@ class _Tree(HTMLParser):
         HTMLParser.close(self)
         self.end_block()
         self.leave(self.root)
+        self.join_topics()
         self.judge_regions()
         for text, node, linked in self.blocks:
             if not node.region.left_out:

@@ -56,6 +56,22 @@ def test_wrappers_named_like_surroundings_keep_the_article():
     assert html_text.main_text(f"<main>{body}{replies}</main>") == text
 
 
+def test_sections_named_after_their_heading_stay():
+    """Made-up pages with ids that a site generator takes from the headings."""
+    text = "<p>First, a long enough paragraph of the article.</p>"
+    page = f"""<main><h1 id="sharing">Sharing</h1>{text}<h2 id="related-work">Related work</h2><p>Others, too.</p>
+      <section id="notification-settings"><h2>Notification settings</h2><p>Press <a href=x>here</a>, then there.</p></section>
+      <section id="notificación-social"><h2>Notificación social</h2><p>Sí.</p></section>
+      <div id="related-posts"><h2>Related posts</h2><ul><li><a href=y>Another</a></ul></div>
+      <div id="newsletter"><p>Subscribe, please</p></div>
+      <section id="login" class="sidebar"><h2>Login</h2><p>Aside</p></section>
+      <div id="comments"><h2>Comments</h2><p>Nice, very nice</p></div></main>"""
+    expected = ["Sharing", "First, a long enough paragraph of the article.", "Related work", "Others, too.",
+                "Notification settings", "Press here, then there.", "Notificación social", "Sí."]
+    assert html_text.main_text(page).split("\n") == expected
+    assert html_text.main_text(page.replace("main>", "div>")).split("\n") == expected
+
+
 def test_headings_and_short_paragraphs_beside_the_text_stay():
     long = "<p>" + "A long paragraph, with commas, of the article. " * 8 + "</p>"
     page = f"""<body><div><a href=x>Menu</a></div><div><h1>Title</h1><div>By me</div><div>{long * 6}</div><h2>Part</h2>
