@@ -39,7 +39,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # Pieces whose ids a Python worker remembers; all are forgotten once it is full.
 REMEMBERED_PIECES = 300_000
 # Pairs of tokens whose compatibility it remembers.
-REMEMBERED_PAIRS = 1 << 19
+REMEMBERED_PAIRS = 1 << 18
 # Longer pieces hardly ever come back.
 LONGEST_REMEMBERED = 48
 # Texts beyond this many characters are split lazily to bound memory.
@@ -156,6 +156,27 @@ def _token_table(rank_file: bytes) -> TokenTable:
     return TokenTable(rank_file)
 
 
+def _encoded(codec: BytePairCodec, texts: pa.Array) -> pa.Array:
+    """Token ids of every text; null ones count as empty."""
+    ends, values = [0], bytearray()  # one growing buffer: a batch may hold millions of ids
+    for text in texts:
+        ids = codec.encode(text.as_py())
+        values += ids.tobytes()
+        ends.append(ends[-1] + len(ids))
+    ids = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(values)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+
+
+def _decoded(table: TokenTable, rows: pa.Array) -> pa.Array:
+    """Bytes that every list of ids stands for; none for a null one."""
+    ends, values = np.zeros(len(rows) + 1, np.int32), bytearray()
+    for place, row in enumerate(rows, start=1):
+        if row.is_valid:
+            values += table.decode(row.values.to_numpy(zero_copy_only=False).tolist())
+        ends[place] = len(values)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
 def encoder(spark: SparkSession, rank_path: str):
     """A column function from text to ``array<int>`` token ids."""
     ship_package(spark)
@@ -163,14 +184,7 @@ def encoder(spark: SparkSession, rank_path: str):
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        codec = _codec(ranks.value)
-        ends, values = [0], bytearray()  # one growing buffer: a batch may hold millions of ids
-        for text in texts:
-            ids = codec.encode(text.as_py())
-            values += ids.tobytes()
-            ends.append(ends[-1] + len(ids))
-        ids = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(values)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+        return _encoded(_codec(ranks.value), texts)
 
     # kept apart from what reads the ids, or a plan that uses them twice would encode twice
     return token_ids.asNondeterministic()
@@ -183,13 +197,28 @@ def decoder(spark: SparkSession, rank_path: str):
 
     @F.arrow_udf("binary")
     def token_bytes(rows: pa.Array) -> pa.Array:
-        table = _token_table(ranks.value)
-        return pa.array([table.decode(row.values.to_numpy(zero_copy_only=False).tolist())
-                         if row.is_valid else b"" for row in rows], pa.binary())
+        return _decoded(_token_table(ranks.value), rows)
 
     return token_bytes
 
 
+def recoder(spark: SparkSession, rank_path: str):
+    """A column function from text to ``struct<token_ids, decoded>``: the ids, and the bytes decoded from them.
+
+    One Python worker does both, where ``encoder`` and ``decoder`` in one plan take two.
+    """
+    ship_package(spark)
+    ranks = spark.sparkContext.broadcast(_read(rank_path))
+
+    @F.arrow_udf("struct<token_ids:array<int>,decoded:binary>")
+    def recoded(texts: pa.Array) -> pa.Array:
+        codec = _codec(ranks.value)
+        ids = _encoded(codec, texts)
+        return pa.StructArray.from_arrays([ids, _decoded(codec, ids)], ["token_ids", "decoded"])
+
+    return recoded.asNondeterministic()
+
+
 def _read(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -211,14 +240,13 @@ def round_trip(documents: DataFrame, rank_path: str, with_ids: bool = False) ->
     A row per document: ``doc_id, n_tokens, ids_sha256, decoded_sha256``, and
     with ``with_ids`` also ``token_ids``. Nothing is shuffled.
     """
-    spark = documents.sparkSession
-    encode, decode = encoder(spark, rank_path), decoder(spark, rank_path)
-    encoded = documents.select("doc_id", encode(F.col("text")).alias("token_ids"))
+    recode = recoder(documents.sparkSession, rank_path)
+    encoded = documents.select("doc_id", recode(F.col("text")).alias("recoded")).select("doc_id", "recoded.*")
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         id_digest(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         *(["token_ids"] if with_ids else []),
     )
 

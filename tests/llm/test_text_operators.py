@@ -31,6 +31,9 @@ def test_round_trip_of_null_and_empty_texts(spark):
     got = {row.doc_id: row for row in bpe.round_trip(rows, bpe.ranks_path()).collect()}
     assert got[1].n_tokens == got[2].n_tokens == 0 and got[3].n_tokens == 2
     assert got[1].ids_sha256 == got[2].decoded_sha256
+    encode, decode = bpe.encoder(spark, bpe.ranks_path()), bpe.decoder(spark, bpe.ranks_path())
+    apart = rows.select("doc_id", encode("text").alias("ids")).select("doc_id", decode("ids").alias("bytes")).collect()
+    assert {row.doc_id: bytes(row.bytes) for row in apart} == {1: b"", 2: b"", 3: b"a b"}
 
 
 def test_main_text_leaves_out_the_surroundings():
