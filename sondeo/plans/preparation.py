@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sondeo.operators import corrections as C
 from sondeo.operators import prepare as P
 from sondeo.operators.config import RaceSettings
 from sondeo.plans.derived import derived_table, input_state
@@ -24,6 +25,12 @@ def typed_polls(spark: SparkSession, base: str) -> DataFrame:
                          lambda: ingest_poll_sheet(read_table(spark, base, "poll_sheet")))
 
 
+def filled_polls(spark: SparkSession, base: str) -> DataFrame:
+    """The typed poll table with each study's gaps filled from its other rows. Written once for all jobs."""
+    return derived_table(spark, base, ("poll_sheet",), "filled-polls",
+                         lambda: C.fill_study_gaps(typed_polls(spark, base)))
+
+
 _SETTINGS: dict = {}
 
 
@@ -82,6 +89,12 @@ def coalition_rows(spark: SparkSession, base: str) -> DataFrame:
     return P.labelled_polls(typed_polls(spark, base), settings(spark, base))
 
 
+def label_fixes(spark: SparkSession, base: str) -> DataFrame:
+    """Known choices that unknown labels probably misspell, with the polls that a correction brings back."""
+    s = settings(spark, base)
+    return C.suggest_label_fixes(P.labelled_polls(typed_polls(spark, base), s), s)
+
+
 def complete_poll_rows(spark: SparkSession, base: str) -> DataFrame:
     """Rows of polls listing every required contender of their race."""
     s = settings(spark, base)
@@ -109,13 +122,14 @@ def collapsed_rows(spark: SparkSession, base: str) -> DataFrame:
     return P.collapse_choices(P.attach_colors(P.bucket_choices(df, s), s))
 
 
-def prepared_polls(spark: SparkSession, base: str) -> DataFrame:
+def prepared_polls(spark: SparkSession, base: str, fill_gaps: bool = False) -> DataFrame:
     """Prepared polls: one clean row per race, poll and choice, dates repaired.
 
-    Written once for the model and report jobs.
+    Written once for the model and report jobs. With ``fill_gaps`` they start from ``filled_polls``.
     """
+    typed = filled_polls if fill_gaps else typed_polls
     return derived_table(spark, base, POLL_INPUTS, "prepared-polls",
-                         lambda: P.prepare_race_polls(typed_polls(spark, base), settings(spark, base)))
+                         lambda: P.prepare_race_polls(typed(spark, base), settings(spark, base)), fill_gaps=fill_gaps)
 
 
 def choice_headers(spark: SparkSession, base: str) -> DataFrame:

@@ -183,3 +183,46 @@ BUCKETED_CHOICES_SQL = chain_until(BUCKETED_CTE) + "\nSELECT * FROM bucketed"
 COLORED_CHOICES_SQL = chain_until(COLORED_CTE) + "\nSELECT * FROM colored"
 COLLAPSED_CHOICES_SQL = chain_until(COLLAPSED_CTE) + "\nSELECT * FROM collapsed"
 PREPARED_POLLS_SQL = chain_until(PREPARED_CTE) + "\nSELECT * FROM prepared"
+
+FILLED_POLLS_SQL = chain_until(TYPED_POLLS_CTE) + """,
+studies AS (
+  SELECT race, source_id,
+    CASE WHEN count(DISTINCT pollster) = 1 THEN max(pollster) END AS pollster,
+    CASE WHEN count(DISTINCT start_date) = 1 THEN max(start_date) END AS start_date,
+    CASE WHEN count(DISTINCT end_date) = 1 THEN max(end_date) END AS end_date,
+    CASE WHEN count(DISTINCT sample_size) = 1 THEN max(sample_size) END AS sample_size,
+    CASE WHEN count(DISTINCT margin_of_error) = 1 THEN max(margin_of_error) END AS margin_of_error,
+    CASE WHEN count(DISTINCT method) = 1 THEN max(method) END AS method
+  FROM typed GROUP BY race, source_id)
+SELECT t.* REPLACE (
+  coalesce(t.pollster, s.pollster) AS pollster, coalesce(t.start_date, s.start_date) AS start_date,
+  coalesce(t.end_date, s.end_date) AS end_date, coalesce(t.sample_size, s.sample_size) AS sample_size,
+  coalesce(t.margin_of_error, s.margin_of_error) AS margin_of_error, coalesce(t.method, s.method) AS method)
+FROM typed t LEFT JOIN studies s ON s.race = t.race AND s.source_id = t.source_id"""
+
+# Distances are counted in bytes here, which agrees as long as plain forms are ASCII.
+LABEL_FIXES_SQL = chain_until(COALITIONS_CTE) + r""",
+known AS (
+  SELECT race, pattern AS label FROM race_rules WHERE kind IN ('required', 'other', 'undecided')
+  UNION SELECT race, unnest(['Otro', 'Ns/Nc']) FROM race_config),
+listed AS (SELECT DISTINCT race, poll_id, choice FROM merged WHERE choice IS NOT NULL),
+unknown AS (
+  SELECT DISTINCT race, choice, trim(regexp_replace(lower(strip_accents(choice)), '\s+', ' ', 'g')) AS form
+  FROM listed ANTI JOIN known ON known.race = listed.race AND known.label = listed.choice),
+ranked AS (
+  SELECT u.race, u.choice, u.form, k.label AS suggestion,
+    levenshtein(u.form, trim(regexp_replace(lower(strip_accents(k.label)), '\s+', ' ', 'g'))) AS distance
+  FROM unknown u JOIN known k ON k.race = u.race
+  QUALIFY row_number() OVER (PARTITION BY u.race, u.choice ORDER BY distance, k.label) = 1),
+lacking AS (
+  SELECT l.race, l.poll_id, r.pattern
+  FROM (SELECT DISTINCT race, poll_id FROM listed) l
+  JOIN (SELECT DISTINCT race, pattern FROM race_rules WHERE kind = 'required') r ON r.race = l.race
+  ANTI JOIN listed p ON p.race = l.race AND p.poll_id = l.poll_id AND p.choice = r.pattern),
+one_short AS (SELECT race, poll_id, min(pattern) AS label FROM lacking GROUP BY race, poll_id HAVING count(*) = 1)
+SELECT r.race, r.choice, r.suggestion, r.distance, count(*) AS polls,
+  count(*) FILTER (WHERE o.label = r.suggestion) AS rescued
+FROM ranked r JOIN listed l ON l.race = r.race AND l.choice = r.choice
+LEFT JOIN one_short o ON o.race = l.race AND o.poll_id = l.poll_id
+WHERE 3 * r.distance <= length(r.form)
+GROUP BY ALL"""
