@@ -1,5 +1,7 @@
 import math
+from types import SimpleNamespace
 
+from sondeo.model.posterior import _day_draws, evidence_by_window
 from sondeo.operators.inputs import poll_evidence
 
 
@@ -13,3 +15,19 @@ def test_negative_share_counts_as_a_tenth_and_gaps_drop_the_poll(spark):
     assert {choice: polls for choice, (polls, _) in got.items()} == {"a": 2, "b": 2, "c": 2}
     for choice, shares in {"a": (0.599, 0.5), "b": (0.001, 0.25), "c": (0.4, 0.25)}.items():
         assert math.isclose(got[choice][1], sum(map(math.log, shares)))
+
+
+def test_a_race_sends_one_row_per_window_to_its_fit(spark):
+    polls = [("r", 9, 3, size, choice, 2, log) for size in range(400, 500) for choice, log in (("a", -1.0), ("b", -2.0))]
+    evidence = spark.createDataFrame(
+        polls, "race string, end_day int, duration int, sample_size int, choice string, polls long, sum_log_share double")
+    row, = evidence_by_window(evidence).collect()
+    assert (row.choices, row.sizes, row.polls) == (["a", "b"], list(range(400, 500)), [2] * 100)
+    assert row.logs == [-sum(range(400, 500)), -2 * sum(range(400, 500))]
+
+
+def test_normals_of_one_race_are_kept_at_a_time():
+    kept = {}
+    for race in ("r1", "r2", "r3"):
+        _day_draws(SimpleNamespace(race=race, choices=["a", "b"], loc=[0.0], chol=[1.0]), kept, 0, 10)
+    assert len(kept) == 1
