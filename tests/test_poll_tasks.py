@@ -46,3 +46,14 @@ def test_poll_numbers_are_not_joined_back_to_rows(spark):
             (1, "s3"), (1, "s4"), (2, "s0"), (2, "s1"), (3, "s2")]
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_numbering_needs_no_window_over_its_rows(spark, monkeypatch):
+    plans = []
+    from sondeo.operators import numbering
+
+    written = numbering.materialize
+    monkeypatch.setattr(numbering, "materialize", lambda df: plans.append(plan_of(df)) or written(df))
+    df = spark.range(500).selectExpr("'g' AS g", "499 - id AS k")
+    assert number_in_order(df, "g", ["k"], "n", partitions=5).filter("n <> k + 1").count() == 0
+    assert len(plans) == 1 and "Window" not in plans[0]
